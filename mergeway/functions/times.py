@@ -97,7 +97,7 @@ def serial_to_timestamp(c) -> Column:
     """
     days = F.trim(_c(c)).try_cast("double")
     seconds = F.bround(days * F.lit(86400.0), 0).cast("long")
-    return F.timestampadd("SECOND", seconds, F.lit(SERIAL_ORIGIN).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.lit(SERIAL_ORIGIN).cast("timestamp_ntz"))
 
 
 def local_to_epoch_seconds(local, tz: str = DEFAULT_TZ) -> Column:
@@ -113,14 +113,14 @@ def local_to_epoch_millis(local, tz: str = DEFAULT_TZ) -> Column:
 def day_bounds(local_day, tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
     """First and last microsecond of a local day as UTC instants."""
     start = _c(local_day).cast("date").cast("timestamp_ntz")
-    end = F.timestampadd("MICROSECOND", F.lit(-1), F.timestampadd("DAY", F.lit(1), start))
+    end = F.timestamp_add("MICROSECOND", F.lit(-1), F.timestamp_add("DAY", F.lit(1), start))
     return local_to_utc_instant(start, tz), local_to_utc_instant(end, tz)
 
 
 def hour_bounds(local_ts, tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
     """First and last microsecond of the local hour holding ``local_ts``."""
     start = F.date_trunc("HOUR", _c(local_ts)).cast("timestamp_ntz")
-    end = F.timestampadd("MICROSECOND", F.lit(-1), F.timestampadd("HOUR", F.lit(1), start))
+    end = F.timestamp_add("MICROSECOND", F.lit(-1), F.timestamp_add("HOUR", F.lit(1), start))
     return local_to_utc_instant(start, tz), local_to_utc_instant(end, tz)
 
 
