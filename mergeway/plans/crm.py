@@ -244,3 +244,57 @@ def crm_landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
     job = Job.start(spark, landing_root, "crm_landing_files")
     written = write_jsonl_by_path(job.table("crm_records"), f"{job.store.root}/landing", "landed_path", "object_type")
     return job.store.write("crm_landing_manifest", written.select("landed_path", "object_type", "lines"))
+
+
+# Reference SQL (DuckDB, landing tables as views) ---------------------------------
+
+def _local(expr: str) -> str:
+    return f"try_cast(replace(nullif({expr}, ''), 'Z', '') AS TIMESTAMP) + INTERVAL 7 HOUR"
+
+
+_CONTACT_SELECT = f"""
+  id, 'https://crm.example.com/contacts/1234567/contact/' || id AS hubspot_link,
+  properties['firstname'] AS full_name, properties['email'] AS email, properties['phone'] AS phone,
+  properties['d_o_b'] AS date_of_birth, properties['truongdaihoc'] AS school, properties['chuyen_nganh_hoc'] AS major,
+  properties['loai_hinh_cong_ty'] AS company_type, properties['vi_tri_cong_tac'] AS position,
+  properties['cap_bac'] AS level, properties['chuong_trinh_hoc'] AS study_area,
+  properties['b_n_thu_c_truong_nao'] AS area, properties['lifecyclestage'] AS lifecycle_stage,
+  {_local("createdAt")} AS created_datetime, {_local("properties['lastmodifieddate']")} AS updated_datetime"""
+
+_CONTACT_ROWS = """
+SELECT * FROM crm_records
+WHERE object_type = 'contacts' AND NOT archived
+  AND (coalesce(length(properties['email']), 0) > 0 OR coalesce(length(properties['phone']), 0) > 0)"""
+
+ALL_CONTACTS_SQL = f"""
+SELECT {_CONTACT_SELECT}, TIMESTAMP '2025-01-01 07:00:00' AS ingested_at
+FROM ({_CONTACT_ROWS}) r
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, landed_path DESC, line_no DESC) = 1
+"""
+
+CONTACTS_OF_DAY_SQL = f"""
+SELECT {_CONTACT_SELECT}, TIMESTAMP '2024-06-03 07:00:00' AS ingested_at
+FROM ({_CONTACT_ROWS}) r
+WHERE {_local("properties['lastmodifieddate']")} >= TIMESTAMP '2024-06-02 00:00:00'
+  AND {_local("properties['lastmodifieddate']")} < TIMESTAMP '2024-06-03 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, landed_path DESC, line_no DESC) = 1
+"""
+
+NEWEST_CONTACTS_SQL = f"""
+WITH c AS (SELECT id, properties FROM ({_CONTACT_ROWS}) r
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1),
+o AS (SELECT id, {_local("properties['createdate']")} AS created_datetime,
+             row_number() OVER (ORDER BY {_local("properties['createdate']")} DESC NULLS LAST, id ASC) AS rank FROM c)
+SELECT id, created_datetime, CAST(rank AS INTEGER) AS rank FROM o WHERE rank <= 10000
+"""
+
+DEALS_WITH_EMBEDDED_CONTACT_SQL = f"""
+SELECT id, properties['dealname'] AS deal_name, properties['amount'] AS amount,
+       properties['m_phi_u_thu'] AS contract_code, properties['ngay_bat_dau_hop_dong'] AS start_date,
+       properties['ngay_ket_thuc_hop_dong'] AS end_date, properties['lop_dang_ky_cloned_'] AS main_registration_class,
+       properties['lop_dang_ky_tang_kem'] AS free_registration_class,
+       associations.contacts.results[1].id AS contact_id,
+       {_local("createdAt")} AS created_datetime, {_local("properties['hs_lastmodifieddate']")} AS updated_datetime
+FROM crm_records WHERE object_type = 'deals'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, landed_path DESC, line_no DESC) = 1
+"""

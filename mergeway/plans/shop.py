@@ -288,3 +288,134 @@ __all__ = [
     "shop_invoice_lines_sync",
     "shop_invoices_sync",
 ]
+
+
+# Reference SQL (DuckDB, landing tables as views) ---------------------------------
+
+_TYPED_INVOICES = r"""
+typed AS (
+  SELECT *, try_cast(left(regexp_replace(trim(InvoiceDate), '(Z|[+-]\d\d:\d\d)$', ''), 26) AS TIMESTAMP) AS d
+  FROM shop_invoices
+)"""
+
+_INVOICE_SELECT = """InvoiceId, InvoiceNumber, InvoiceType, d AS InvoiceDate, BranchId, BranchName, TotalAmount,
+  CostAmount, TaxAmount, TotalItemAmount, VATAmount, DiscountAmount, CashAmount, CardAmount, VoucherAmount,
+  DebitAmount, ActualAmount, Cashier, SaleStaff, PaymentStatus, IsCOD, AdditionBillType, SaleChannelName,
+  HasConnectedShippingPartner, PartnerStatus"""
+
+INVOICES_AFTER_TWO_RUNS_SQL = f"""
+WITH {_TYPED_INVOICES},
+run1 AS (SELECT * FROM typed WHERE fetched_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+         QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY d DESC NULLS LAST, seq DESC) = 1),
+run2 AS (SELECT * FROM typed WHERE fetched_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+         QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY d DESC NULLS LAST, seq DESC) = 1),
+final AS (SELECT * FROM run2 UNION ALL SELECT * FROM run1 WHERE InvoiceId NOT IN (SELECT InvoiceId FROM run2))
+SELECT {_INVOICE_SELECT} FROM final
+"""
+
+_LINES = """
+doc AS (SELECT * FROM shop_invoice_details QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY seq DESC) = 1),
+lst AS (SELECT InvoiceId, CustomerId,
+               CASE WHEN InvocieDetails IS NOT NULL THEN InvocieDetails ELSE InvoiceDetails END AS l FROM doc),
+flat AS (SELECT lst.InvoiceId, lst.CustomerId, x.pos, x.e
+         FROM lst LEFT JOIN LATERAL (SELECT generate_subscripts(lst.l, 1) AS pos, unnest(lst.l) AS e) x ON true),
+lines AS (
+  SELECT InvoiceId, CustomerId, e.SKU AS SKU, e.InvoiceDetailType AS InvoiceDetailType, e.Name AS Name,
+         e.Quantity AS Quantity, e.UnitName AS UnitName, e.UnitPrice AS UnitPrice, e.Amount AS Amount,
+         e.TotalAmount AS TotalAmount, e.DiscountAmount AS DiscountAmount, e.SortOrder AS SortOrder
+  FROM flat
+  QUALIFY row_number() OVER (PARTITION BY InvoiceId, e.SKU ORDER BY e.SortOrder DESC NULLS LAST, pos DESC NULLS LAST) = 1
+)"""
+
+LINES_OF_LATEST_DOCUMENT_SQL = f"WITH {_LINES} SELECT * FROM lines"
+
+DAILY_LINES_OF_WINDOW_SQL = f"""
+WITH {_TYPED_INVOICES},
+queue AS (SELECT DISTINCT InvoiceId FROM typed
+          WHERE d >= TIMESTAMP '2024-06-01 00:00:00' AND d < TIMESTAMP '2024-06-03 00:00:00'),
+{_LINES.replace("FROM shop_invoice_details", "FROM shop_invoice_details WHERE InvoiceId IN (SELECT InvoiceId FROM queue)")}
+SELECT * FROM lines
+"""
+
+PENDING_DETAIL_KEYS_SQL = """
+SELECT DISTINCT InvoiceId FROM shop_invoices
+WHERE InvoiceId NOT IN (SELECT InvoiceId FROM shop_invoice_details)
+"""
+
+STOCK_ROWS_SQL = r"""
+WITH item AS (SELECT * FROM shop_inventory QUALIFY row_number() OVER (PARTITION BY Id ORDER BY seq DESC) = 1),
+flat AS (SELECT item.*, x.pos, x.s
+         FROM item LEFT JOIN LATERAL (SELECT generate_subscripts(item.Inventories, 1) AS pos,
+                                             unnest(item.Inventories) AS s) x ON true)
+SELECT Id, Code, Name, ItemType, ItemCategoryId, ItemCategoryName, Barcode, CostPrice,
+       nullif(Color, '') AS Color, nullif(Size, '') AS Size, nullif(Description, '') AS Description,
+       IsItem, Inactive, UnitId, UnitName, AvgUnitPrice,
+       s.ProductId AS ProductId, s.ProductCode AS ProductCode, s.ProductName AS ProductName,
+       s.BranchId AS BranchId, s.BranchName AS BranchName,
+       CASE WHEN s.SellingPrice IS NULL OR s.SellingPrice = 0 THEN SellingPrice ELSE s.SellingPrice END AS SellingPrice,
+       s.OnHand AS OnHand, s.Ordered AS Ordered, s.PreOrdered AS PreOrdered,
+       try_cast(left(regexp_replace(trim(ModifiedDate), '(Z|[+-]\d\d:\d\d)$', ''), 26) AS TIMESTAMP) AS ModifiedDate
+FROM flat
+QUALIFY row_number() OVER (PARTITION BY Id, s.BranchId ORDER BY pos DESC NULLS LAST) = 1
+"""
+
+CURRENT_INVOICE_STATE_SQL = """
+WITH t AS (SELECT * FROM shop_invoices WHERE fetched_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY seq DESC) = 1),
+b AS (SELECT * FROM shop_invoices WHERE fetched_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY seq DESC) = 1)
+SELECT coalesce(b.InvoiceId, t.InvoiceId) AS InvoiceId,
+       CASE WHEN t.InvoiceId IS NULL THEN 'inserted' WHEN b.InvoiceId IS NULL THEN 'kept' ELSE 'updated' END AS action,
+       CASE WHEN b.InvoiceId IS NOT NULL THEN b.PaymentStatus ELSE t.PaymentStatus END AS PaymentStatus,
+       CASE WHEN b.InvoiceId IS NOT NULL THEN b.ActualAmount ELSE t.ActualAmount END AS ActualAmount
+FROM t FULL OUTER JOIN b ON t.InvoiceId = b.InvoiceId
+"""
+
+ITEMS_AFTER_REPLAY_SQL = r"""
+WITH v AS (SELECT Id, try_cast(left(regexp_replace(trim(ModifiedDate), '(Z|[+-]\d\d:\d\d)$', ''), 26) AS TIMESTAMP) AS ModifiedDate,
+                  SellingPrice, seq, fetched_at FROM shop_inventory),
+r1 AS (SELECT * FROM v WHERE fetched_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+       QUALIFY row_number() OVER (PARTITION BY Id ORDER BY ModifiedDate DESC NULLS LAST, seq DESC) = 1),
+r2 AS (SELECT * FROM v WHERE fetched_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+       QUALIFY row_number() OVER (PARTITION BY Id ORDER BY ModifiedDate DESC NULLS LAST, seq DESC) = 1)
+SELECT coalesce(r1.Id, r2.Id) AS Id,
+       CASE WHEN r1.Id IS NULL OR r2.ModifiedDate > r1.ModifiedDate
+                 OR (r1.ModifiedDate IS NULL AND r2.ModifiedDate IS NOT NULL) THEN r2.ModifiedDate ELSE r1.ModifiedDate END AS ModifiedDate,
+       CASE WHEN r1.Id IS NULL OR r2.ModifiedDate > r1.ModifiedDate
+                 OR (r1.ModifiedDate IS NULL AND r2.ModifiedDate IS NOT NULL) THEN r2.SellingPrice ELSE r1.SellingPrice END AS SellingPrice,
+       CASE WHEN r1.Id IS NULL OR r2.ModifiedDate > r1.ModifiedDate
+                 OR (r1.ModifiedDate IS NULL AND r2.ModifiedDate IS NOT NULL) THEN r2.seq ELSE r1.seq END AS seq
+FROM r1 FULL OUTER JOIN r2 ON r1.Id = r2.Id
+"""
+
+INVOICE_LINE_MISMATCH_SQL = f"""
+WITH {_LINES},
+inv AS (SELECT * FROM shop_invoices QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY seq DESC) = 1),
+sums AS (SELECT InvoiceId, sum(Amount) AS lines_amount, count(SKU) AS line_count FROM lines GROUP BY InvoiceId)
+SELECT inv.InvoiceId, inv.TotalItemAmount AS invoice_amount, CAST(sums.lines_amount AS DECIMAL(20,4)) AS lines_amount,
+       sums.line_count
+FROM inv JOIN sums ON inv.InvoiceId = sums.InvoiceId
+WHERE sums.lines_amount IS NULL OR inv.TotalItemAmount IS NULL OR sums.lines_amount <> inv.TotalItemAmount
+"""
+
+BRANCH_DAY_TOTALS_SQL = f"""
+WITH {_TYPED_INVOICES},
+cur AS (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY seq DESC) = 1)
+SELECT BranchId, CAST(d AS DATE) AS sale_date, count(*) AS invoices,
+       CAST(coalesce(sum(TotalAmount), 0) AS DECIMAL(38,4)) AS total_amount,
+       CAST(coalesce(sum(DiscountAmount), 0) AS DECIMAL(38,4)) AS discount_amount,
+       CAST(coalesce(sum(ActualAmount), 0) AS DECIMAL(38,4)) AS actual_amount
+FROM cur WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+STOCK_AGAINST_SALES_SQL = f"""
+WITH stock AS (SELECT BranchId, Code, sum(OnHand) AS on_hand FROM ({STOCK_ROWS_SQL}) s
+               WHERE BranchId IS NOT NULL AND Code IS NOT NULL GROUP BY 1, 2),
+{_LINES},
+inv AS (SELECT * FROM shop_invoices QUALIFY row_number() OVER (PARTITION BY InvoiceId ORDER BY seq DESC) = 1),
+sales AS (SELECT inv.BranchId, lines.SKU AS Code, sum(lines.Quantity) AS sold_qty
+          FROM lines JOIN inv ON lines.InvoiceId = inv.InvoiceId WHERE lines.SKU IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(stock.BranchId, sales.BranchId) AS BranchId, coalesce(stock.Code, sales.Code) AS Code,
+       CAST(coalesce(on_hand, 0) AS DECIMAL(38,4)) AS on_hand, CAST(coalesce(sold_qty, 0) AS DECIMAL(38,4)) AS sold_qty
+FROM stock FULL OUTER JOIN sales ON stock.BranchId IS NOT DISTINCT FROM sales.BranchId AND stock.Code = sales.Code
+"""

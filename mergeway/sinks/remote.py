@@ -34,7 +34,13 @@ def post_record_batches(
     batch_size: int = 100,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Post every row once, ``batch_size`` at a time; one receipt row per batch."""
+    """Post every row once, ``batch_size`` at a time; one receipt row per batch.
+
+    Uses at most ``parallelism`` senders, and fewer when there are too few
+    rows to fill their batches.
+    """
+    rows = df.count()
+    parallelism = max(1, min(parallelism, -(-rows // batch_size)))
     payload = df.select(*[F.col(k) for k in keys], F.to_json(F.struct(*df.columns)).alias("_record"))
     ordered = payload.repartition(parallelism, *keys).sortWithinPartitions(*keys)
 
