@@ -12,7 +12,7 @@ from mergeway.functions.values import resolve_url
 from mergeway.operators.dedup import latest_per_key
 from mergeway.operators.merge import merge_selective, merge_upsert
 from mergeway.plans.common import Job, ntz
-from mergeway.sinks.jsonl import write_jsonl_partitioned
+from mergeway.sinks.jsonl import write_jsonl_by_path
 from mergeway.sinks.tables import stage_run
 from mergeway.sources.pages import unwrap_pages
 
@@ -74,7 +74,8 @@ def staff_checkins_sync(spark: SparkSession, landing_root: str, clock: str = "20
     job = Job.start(spark, landing_root, "staff_checkins_sync")
     raw = job.table("staff_checkins")
     fetch_hour = format_hour_path(utc_instant_to_local(F.col("fetched_at")))
-    write_jsonl_partitioned(raw.withColumn("fetch_hour", fetch_hour), f"{job.store.root}/landing/checkins", ["fetch_hour"])
+    landed = F.concat(F.lit("checkins/"), fetch_hour, F.lit("/checkins.json"))
+    write_jsonl_by_path(raw.withColumn("_landed", landed), f"{job.store.root}/landing", "_landed", omit=("_landed",)).count()
     typed = typed_checkins(raw)
     job.store.write("staff_checkins__rejected", typed.where("_bad").drop("_bad"))
     good = typed.where(~F.col("_bad")).drop("_bad", "CheckinTimeStr")

@@ -1,64 +1,85 @@
 """JSON-lines landing files named by a path column.
 
-Each group of rows sharing a landed path becomes one UTF-8 JSON-lines file
-at ``<root>/<path>``, with explicit nulls kept. A rerun overwrites files of
-the same name, so rows are never doubled. Groups are pages of records, so
-a group is bounded by the page size of its source; files are written from
-the executors through :mod:`pyarrow.fs`, which reaches local, HDFS and
-object-store paths alike.
+Rows sharing a landed path become one UTF-8 JSON-lines file at
+``<root>/<path>``, with explicit nulls kept. A rerun overwrites files of
+the same name, so rows are never doubled.
+
+Rows are range-partitioned by path and sorted inside each partition, so
+every task streams through its paths in order and writes each file in one
+go; no path is split across tasks and no group is gathered in memory.
+Files are written from the executors through :mod:`pyarrow.fs`, which
+reaches local, HDFS and object-store paths alike.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MANIFEST = pa.schema([("_path", pa.string()), ("_tag", pa.string()), ("lines", pa.int64())])
+
+
+def _filesystem(target: str):
+    from pyarrow import fs as pafs
+
+    if "://" in target:
+        return pafs.FileSystem.from_uri(target)
+    return pafs.LocalFileSystem(), target
+
 
-def write_jsonl_by_path(df: DataFrame, root: str, path_col: str, tag_col: str | None = None) -> DataFrame:
+def write_jsonl_by_path(
+    df: DataFrame, root: str, path_col: str, tag_col: str | None = None, partitions: int | None = None,
+    omit: tuple[str, ...] = (),
+) -> DataFrame:
     """Write each ``path_col`` group as a JSON-lines file; return one row per file.
 
     The result has ``path_col``, ``lines`` and, when given, the first
-    ``tag_col`` value of the group. Rows are written in ``line_no`` order
-    when such a column exists.
+    ``tag_col`` value of the group. Lines follow ``line_no`` when the
+    table has it; ``omit`` names helper columns left out of the lines.
     """
     order_col = "line_no" if "line_no" in df.columns else None
     payload = df.select(
         F.col(path_col).alias("_path"),
         (F.col(tag_col) if tag_col else F.lit(None).cast("string")).alias("_tag"),
         (F.col(order_col) if order_col else F.lit(0)).cast("long").alias("_order"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("_line"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in omit]), {"ignoreNullFields": "false"}).alias("_line"),
     )
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = payload.repartitionByRange(n, "_path").sortWithinPartitions("_path", "_order")
     base = root.rstrip("/")
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs as pafs
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, tag, lines, made = None, None, [], set()
+        out_paths, out_tags, out_counts = [], [], []
 
-        path = pdf["_path"].iloc[0]
-        target = f"{base}/{path}"
-        filesystem, inner = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
-        filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-        lines = pdf.sort_values("_order", kind="stable")["_line"]
-        with filesystem.open_output_stream(inner) as out:
-            out.write(("\n".join(lines) + "\n").encode("utf-8"))
-        return pd.DataFrame({"_path": [path], "_tag": [pdf["_tag"].iloc[0]], "lines": [len(pdf)]})
+        def flush():
+            target = f"{base}/{current}"
+            fs, inner = _filesystem(target)
+            parent = inner.rsplit("/", 1)[0]
+            if parent not in made:
+                fs.create_dir(parent, recursive=True)
+                made.add(parent)
+            with fs.open_output_stream(inner) as out:
+                out.write(("\n".join(lines) + "\n").encode("utf-8"))
+            out_paths.append(current)
+            out_tags.append(tag)
+            out_counts.append(len(lines))
 
-    written = payload.groupBy("_path").applyInPandas(write_group, "_path string, _tag string, lines long")
+        for rb in batches:
+            cols = rb.to_pydict()
+            for p, t, line in zip(cols["_path"], cols["_tag"], cols["_line"]):
+                if p != current:
+                    if current is not None:
+                        flush()
+                    current, tag, lines = p, t, []
+                lines.append(line)
+        if current is not None:
+            flush()
+        yield pa.RecordBatch.from_pydict({"_path": out_paths, "_tag": out_tags, "lines": out_counts}, schema=_MANIFEST)
+
+    written = ordered.mapInArrow(write, "_path string, _tag string, lines long")
     out = written.withColumnRenamed("_path", path_col)
     return out.withColumnRenamed("_tag", tag_col) if tag_col else out.drop("_tag")
-
-
-def write_jsonl_partitioned(df: DataFrame, root: str, partition_by: list[str]) -> None:
-    """Land rows as JSON lines partitioned by columns (e.g. fetch date and hour).
-
-    Dynamic partition overwrite replaces only the partitions being written,
-    so a rerun of one hour leaves the other hours alone. Rows are shuffled
-    by partition first so that each partition folder gets one file.
-    """
-    (
-        df.repartition(*partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
-        .partitionBy(*partition_by)
-        .json(root)
-    )
