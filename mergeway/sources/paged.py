@@ -137,3 +137,54 @@ def paged_source(name: str, transport: Transport) -> type[DataSource]:
             return _Reader(dict(self.options), transport)
 
     return PagedApi
+
+
+CHILD_DDL = "key string, page_no int, fetched_at timestamp, status int, body string"
+
+
+def fetch_children(
+    keys,
+    key_col: str,
+    transport: Transport,
+    parallelism: int = 8,
+    page_size: int | None = None,
+    stop: Callable[[dict], bool] | None = None,
+):
+    """Fetch each parent's detail document or offset-paged child list.
+
+    ``keys`` is a DataFrame of parent keys (for example the pending-detail
+    queue). Keys are hash-partitioned so that ``parallelism`` caps the
+    concurrent callers (a rate limit), and every response is returned as a
+    landed page row ``(key, page_no, fetched_at, status, body)`` to be
+    stored before any transform, so task retries do not refetch landed
+    pages. With ``page_size`` the child list is paged by offset until a
+    short page, a failed page, or ``stop(body)`` says older rows begin.
+    """
+    import pyarrow as pa
+
+    schema = pa.schema([("key", pa.string()), ("page_no", pa.int32()), ("fetched_at", pa.timestamp("us", tz="UTC")),
+                        ("status", pa.int32()), ("body", pa.string())])
+
+    def fetch(batches):
+        for rb in batches:
+            out = {"key": [], "page_no": [], "fetched_at": [], "status": [], "body": []}
+            for key in rb.column(0).to_pylist():
+                page, offset = 1, 0
+                while True:
+                    req = {"key": key, "page": page, "offset": offset}
+                    if page_size:
+                        req["page_size"] = page_size
+                    status, text = transport(req)
+                    for k, v in zip(out, (key, page, dt.datetime.now(dt.timezone.utc), status, text)):
+                        out[k].append(v)
+                    if not page_size or status != 200:
+                        break
+                    body = json.loads(text)
+                    rows = next((v for v in body.values() if isinstance(v, list)), []) if isinstance(body, dict) else []
+                    if len(rows) < page_size or (stop is not None and stop(body)):
+                        break
+                    page, offset = page + 1, offset + len(rows)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    distinct = keys.select(keys[key_col].cast("string").alias("key")).distinct()
+    return distinct.repartition(parallelism, "key").mapInArrow(fetch, CHILD_DDL)

@@ -55,3 +55,21 @@ def test_cursor_pages_follow_after_token(spark):
         .option("pageSize", "10").load()
     bodies = [json.loads(r.body) for r in pages.orderBy("page_no").collect()]
     assert [len(b["results"]) for b in bodies] == [10, 10, 10]
+
+
+def test_fetch_children_pages_each_parent_until_short(spark):
+    from mergeway.sources.paged import fetch_children
+
+    def recorded_messages(req):
+        # Made-up message lists: parent "p<n>" has n*7 messages, served 5 per page.
+        total = int(req["key"][1:]) * 7
+        rows = list(range(req["offset"], min(req["offset"] + req["page_size"], total)))
+        return 200, json.dumps({"messages": [{"id": f'{req["key"]}-{i}'} for i in rows]})
+
+    keys = spark.createDataFrame([("p1",), ("p2",), ("p2",), ("p0",)], "k string")
+    pages = fetch_children(keys, "k", recorded_messages, parallelism=2, page_size=5)
+    got = {}
+    for r in pages.collect():
+        got.setdefault(r.key, 0)
+        got[r.key] += len(json.loads(r.body)["messages"])
+    assert got == {"p0": 0, "p1": 7, "p2": 14}
