@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.operators.dedup import OrderTerm, latest_per_key, repeated_keys
+from mergeway.session import checkpoint_root
 
 
 class DuplicateKeyError(ValueError):
@@ -155,7 +156,11 @@ def merge_upsert(
         s_present = F.coalesce(F.col("_s_present"), F.lit(False))
         return joined.select(*assemble(t_present, s_present))
 
-    # Small batch: target rows stream past a broadcast copy of the batch.
+    # Small batch: target rows stream past a broadcast copy of the batch. The
+    # batch feeds three joins, so it is computed once and checkpointed to the
+    # shared checkpoint folder (its size was checked above).
+    checkpoint_root(batch.sparkSession)
+    s = s.checkpoint(eager=True)
     sb = F.broadcast(s)
     cond = _key_condition(t_keys, s_keys, null_safe)
     current = t.join(sb, cond, "left").select(
