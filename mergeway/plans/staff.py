@@ -102,3 +102,35 @@ def attendance_daily_hours(spark: SparkSession, landing_root: str) -> DataFrame:
         (F.unix_micros(F.col("last_in").cast("timestamp")) - F.unix_micros(F.col("first_in").cast("timestamp"))) / 60_000_000
     ).cast("long")
     return daily.withColumn("span_minutes", span)
+
+
+# Reference SQL (DuckDB, landing tables as views) ---------------------------------
+
+_TYPED_CHECKINS = """
+t AS (SELECT FaceId AS face_id, FacePersonId AS face_person_id, EmployeeCode AS employee_code,
+             EmployeeIdStr AS employee_id, EmployeeName AS employee_name,
+             try_strptime(trim(CheckinTimeStr), '%d/%m/%Y %H:%M:%S') AS checkin_datetime, fetched_at
+      FROM staff_checkins)"""
+
+CHECKINS_TABLE_SQL = f"""
+WITH {_TYPED_CHECKINS},
+g AS (SELECT * FROM t WHERE checkin_datetime IS NOT NULL),
+k AS (SELECT * FROM g WHERE face_id IS NOT NULL AND face_person_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY face_id, face_person_id, checkin_datetime ORDER BY fetched_at DESC) = 1),
+n AS (SELECT * FROM g WHERE face_id IS NULL OR face_person_id IS NULL)
+SELECT face_id, face_person_id, employee_code, employee_id, employee_name, checkin_datetime,
+       TIMESTAMP '2025-01-01 07:00:00' AS inserted_datetime FROM k
+UNION ALL
+SELECT face_id, face_person_id, employee_code, employee_id, employee_name, checkin_datetime,
+       TIMESTAMP '2025-01-01 07:00:00' AS inserted_datetime FROM n
+"""
+
+DAILY_WORK_SPAN_SQL = f"""
+WITH {_TYPED_CHECKINS},
+o AS (SELECT * FROM t WHERE employee_code IS NOT NULL AND checkin_datetime IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY face_id ORDER BY fetched_at DESC) = 1)
+SELECT employee_code, CAST(checkin_datetime AS DATE) AS work_date, min(checkin_datetime) AS first_in,
+       max(checkin_datetime) AS last_in, count(DISTINCT face_id) AS checkins,
+       CAST(floor((epoch(max(checkin_datetime)) - epoch(min(checkin_datetime))) / 60) AS BIGINT) AS span_minutes
+FROM o GROUP BY 1, 2
+"""
