@@ -20,7 +20,7 @@ def join_reference(df: DataFrame, ref: DataFrame, keys: Sequence[str], how: str
     """Left-join a reference table (accounts, exclusions) on ``keys``.
 
     The reference side is broadcast only after its size is checked; above
-    the limit the join falls back to a shuffle join. The reference must be
+    the limit the join falls back to a shuffle join. The lookup table must be
     unique on ``keys`` (one row per account), so rows are never multiplied.
     """
     return df.join(broadcast_if_small(ref), list(keys), how)
