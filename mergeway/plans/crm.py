@@ -298,3 +298,26 @@ SELECT id, properties['dealname'] AS deal_name, properties['amount'] AS amount,
 FROM crm_records WHERE object_type = 'deals'
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, landed_path DESC, line_no DESC) = 1
 """
+
+CONTACT_LINKS_SQL = """
+WITH pg AS (SELECT * FROM api_pages WHERE starts_with(entity, 'associations_')
+            QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY fetched_at) = 1),
+good AS (SELECT * FROM pg WHERE status IN (200, 207) AND coalesce(try(json_type(body)) = 'OBJECT', false)
+           AND coalesce(coalesce(try(json_extract(body, '$.Success')), try(json_extract(body, '$.success')))::VARCHAR, '') <> 'false'),
+res AS (SELECT g.fetch_id, g.fetched_at, replace(g.entity, 'associations_', '') AS object_type, x.rpos, x.r
+        FROM good g, LATERAL (SELECT generate_subscripts(l, 1) AS rpos, unnest(l) AS r
+                              FROM (SELECT coalesce(json_extract(g.body, '$.results[*]'), []) AS l)) x),
+lk AS (SELECT res.*, json_extract_string(res.r, '$.from.id') AS from_id, y.lpos, y.link
+       FROM res LEFT JOIN LATERAL (SELECT generate_subscripts(l, 1) AS lpos, unnest(l) AS link
+                                   FROM (SELECT coalesce(json_extract(res.r, '$.to[*]'), []) AS l)) y ON true),
+typed AS (SELECT *, json_extract_string(link, '$.toObjectId') AS to_id,
+                 list_contains(CAST(json_extract(link, '$.associationTypes[*].typeId') AS INTEGER[]),
+                               CASE object_type WHEN 'deals' THEN 3 WHEN 'tickets' THEN 16 ELSE 98 END) AS wanted
+          FROM lk),
+last_wanted AS (SELECT object_type, from_id, to_id FROM typed WHERE wanted AND to_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY object_type, from_id
+                                           ORDER BY fetched_at DESC, fetch_id DESC, rpos DESC, lpos DESC) = 1)
+SELECT t.object_type, t.from_id, count(t.lpos) AS link_count, any_value(w.to_id) AS contact_id
+FROM typed t LEFT JOIN last_wanted w ON t.object_type = w.object_type AND t.from_id = w.from_id
+GROUP BY 1, 2
+"""
