@@ -1,0 +1,211 @@
+"""Running aggregates per key, in a given order, split across tasks.
+
+A window partitioned by the key sends every row of a key to one task; when
+one key holds a large share of all rows, that task does most of the work and
+must buffer the whole group. Here the rows are range-partitioned on
+``(keys, order)`` instead, so the sampler splits a hot key across many
+partitions by its order columns. Each task then computes the running
+aggregates of its own rows in one sorted pass. A key that began in earlier
+partitions starts from a carry: the combined aggregates of its rows there.
+
+Carries come from a summary with one row per partition (first key, last
+key and the aggregates of the last key's rows). A key present in partition
+``q < p`` and at the start of ``p`` must be the last key of every partition
+between them, so the carry of ``p`` is the running combine, over the
+partitions ending with that key, up to the one just before ``p``. The
+summary is bounded by the partition count, not by the data, which is what
+allows it to be broadcast.
+
+The partitioned rows are checkpointed once so both passes see the same
+partitions even when tasks are retried on other executors.
+
+Supported aggregates are ``count`` (non-null values), ``min`` and ``max``
+over numeric columns. Each running value includes the current row and all
+rows of the same key before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mergeway.session import checkpoint_root
+
+AGGREGATES = ("count", "min", "max")
+
+
+def _check(aggs: dict[str, tuple[str, str]]) -> None:
+    for name, (fn, _) in aggs.items():
+        if fn not in AGGREGATES:
+            raise ValueError(f"{name}: unsupported running aggregate {fn!r}")
+
+
+def _running(values: pd.Series, groups: np.ndarray, fn: str) -> pd.Series:
+    """Running ``fn`` of ``values`` within consecutive groups (nulls skipped)."""
+    g = values.groupby(groups, sort=False)
+    if fn == "count":
+        return values.notna().astype("int64").groupby(groups, sort=False).cumsum()
+    out = g.cummin() if fn == "min" else g.cummax()
+    # cummin/cummax leave nulls at null positions; carry the last value on.
+    return out.groupby(groups, sort=False).ffill()
+
+
+def _combine(a, b, fn: str):
+    """Combine two partial aggregates (either may be null)."""
+    if fn == "count":
+        return (0 if a is None or pd.isna(a) else a) + (0 if b is None or pd.isna(b) else b)
+    if a is None or pd.isna(a):
+        return b
+    if b is None or pd.isna(b):
+        return a
+    return min(a, b) if fn == "min" else max(a, b)
+
+
+def _key_tuple(row: pd.Series, keys: Sequence[str]) -> tuple:
+    return tuple(None if pd.isna(row[k]) else row[k] for k in keys)
+
+
+def _group_ids(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """Ids of runs of equal keys in row order (null equals null)."""
+    change = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        change[0] = True
+    for k in keys:
+        col = pdf[k]
+        prev = col.shift(1)
+        differs = ~((col == prev) | (col.isna() & prev.isna()))
+        change |= differs.to_numpy()
+    return np.cumsum(change)
+
+
+def running_by_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    aggs: dict[str, tuple[str, str]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with one running aggregate column per entry of ``aggs``.
+
+    ``aggs`` maps an output name to ``(function, input column)``. ``order``
+    holds sort expressions (``F.col("t").desc()`` and so on); rows that tie
+    on ``keys`` and ``order`` are aggregated in no set order, so callers
+    put every tie-break that matters into ``order``. Output columns are
+    ``long`` for counts and ``double`` for ``min``/``max``.
+    """
+    _check(aggs)
+    keys = list(keys)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_cols = [F.col(k).asc_nulls_first() for k in keys]
+    laid = (
+        df.repartitionByRange(n, *key_cols, *order)
+        .sortWithinPartitions(*key_cols, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    cols = laid.columns
+    key_fields = [laid.schema[k] for k in keys]
+
+    # Pass 1: per partition, its first and last key and the last key's aggregates.
+    summary_schema = T.StructType(
+        [T.StructField("_pid", T.IntegerType())]
+        + [T.StructField(f"_first_{i}", f.dataType) for i, f in enumerate(key_fields)]
+        + [T.StructField(f"_last_{i}", f.dataType) for i, f in enumerate(key_fields)]
+        + [T.StructField(f"_part_{name}", T.LongType() if fn == "count" else T.DoubleType())
+           for name, (fn, _) in aggs.items()]
+    )
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid, first, last, acc = None, None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gid = _group_ids(pdf, keys)
+            head = _key_tuple(pdf.iloc[0], keys)
+            if pid is None:
+                pid, first = int(pdf["_pid"].iloc[0]), head
+            tail_rows = pdf[gid == gid[-1]]
+            tail = _key_tuple(pdf.iloc[-1], keys)
+            part = {}
+            for name, (fn, c) in aggs.items():
+                v = tail_rows[c]
+                part[name] = int(v.notna().sum()) if fn == "count" else (v.min() if fn == "min" else v.max())
+            if last == tail and acc is not None:
+                acc = {name: _combine(acc[name], part[name], fn) for name, (fn, _) in aggs.items()}
+            else:
+                acc = part
+            last = tail
+        if pid is None:
+            return
+        row = {"_pid": pid}
+        for i in range(len(keys)):
+            row[f"_first_{i}"] = first[i]
+            row[f"_last_{i}"] = last[i]
+        for name, (fn, _) in aggs.items():
+            row[f"_part_{name}"] = acc[name]
+        yield pd.DataFrame([row])
+
+    summary = laid.mapInPandas(summarize, summary_schema)
+
+    # Carries: running combine over partitions that end with the same key,
+    # taken at the previous non-empty partition when it ends with our first key.
+    last_keys = [f"_last_{i}" for i in range(len(keys))]
+    by_last = Window.partitionBy(*last_keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
+    run = {
+        name: (F.sum if fn == "count" else F.min if fn == "min" else F.max)(f"_part_{name}").over(by_last)
+        for name, (fn, _) in aggs.items()
+    }
+    summary = summary.withColumns({f"_run_{name}": c for name, c in run.items()})
+    prev = Window.orderBy("_pid")
+    same = F.lit(True)
+    for i in range(len(keys)):
+        same = same & F.lag(f"_last_{i}").over(prev).eqNullSafe(F.col(f"_first_{i}"))
+    same = same & F.lag("_pid").over(prev).isNotNull()
+    carries = summary.select(
+        "_pid",
+        *[F.when(same, F.lag(f"_run_{name}").over(prev)).alias(f"_carry_{name}") for name in aggs],
+    )
+
+    out_fields = list(laid.schema.fields) + [
+        T.StructField(name, T.LongType() if fn == "count" else T.DoubleType()) for name, (fn, _) in aggs.items()
+    ]
+    out_schema = T.StructType([f for f in out_fields if f.name != "_pid"])
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state_key, state = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if state_key is None:
+                # The partition's carry applies to its first key only.
+                state_key = _key_tuple(pdf.iloc[0], keys)
+                state = {name: pdf[f"_carry_{name}"].iloc[0] for name in aggs}
+                state = {k: (None if pd.isna(v) else v) for k, v in state.items()}
+            gid = _group_ids(pdf, keys)
+            head = _key_tuple(pdf.iloc[0], keys)
+            out = pdf[[c for c in cols if c != "_pid"]].copy()
+            for name, (fn, c) in aggs.items():
+                r = _running(pdf[c].astype("float64") if fn != "count" else pdf[c], gid, fn)
+                if head == state_key and state[name] is not None:
+                    first = gid == gid[0]
+                    if fn == "count":
+                        r = r.where(~first, r + state[name])
+                    elif fn == "min":
+                        r = r.where(~first, np.fmin(r.to_numpy(dtype="float64"), state[name]))
+                    else:
+                        r = r.where(~first, np.fmax(r.to_numpy(dtype="float64"), state[name]))
+                out[name] = r.to_numpy()
+            # Remember the running values at the end of this batch for the next one.
+            state_key = _key_tuple(pdf.iloc[-1], keys)
+            state = {name: (None if pd.isna(out[name].iloc[-1]) else out[name].iloc[-1]) for name in aggs}
+            yield out
+
+    joined = laid.join(F.broadcast(carries), "_pid", "left").sortWithinPartitions(*key_cols, *order)
+    return joined.select(*cols, *[f"_carry_{name}" for name in aggs]).mapInPandas(scan, out_schema)

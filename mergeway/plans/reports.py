@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from mergeway.functions.phones import normalize_phone
 from mergeway.functions.times import instant_of_iso, local_to_utc_instant, parse_day_first
+from mergeway.operators.scan import running_by_key
 from mergeway.plans.common import Job
 from mergeway.plans.sheets import curated_leads
 from mergeway.plans.uploads import UPLOADS, clean_upload_rows, fold_files
@@ -23,26 +24,51 @@ def upload_table(job: Job, route: str) -> DataFrame:
 
 
 def lead_to_order_match(spark: SparkSession, landing_root: str) -> DataFrame:
-    """For each lead with a valid phone and date: orders placed at or after the lead."""
+    """For each lead with a valid phone and date: orders placed at or after the lead.
+
+    Leads, order lines and order ends (the last line time of each order and
+    phone) form one event stream per phone, latest first, with order events
+    ahead of leads at equal times. At each lead, the running count of order
+    ends is the number of orders with a line at or after it, and the running
+    minimum of line times is the first such line. No lead is paired with
+    order lines, and a phone with a large share of the rows is split across
+    tasks by :func:`running_by_key`.
+    """
     job = Job.start(spark, landing_root, "lead_to_order_match")
     leads = curated_leads(job.table("sheet_rows")).select(
         "sdt", "ngay_input", normalize_phone("sdt").alias("phone")
     ).where(F.col("phone").isNotNull() & F.col("ngay_input").isNotNull())
-    # Order lines by phone; a lead matches the lines at or after its own time.
-    raw = upload_table(job, "order").where(F.col("ngay_gio").isNotNull()).select(
-        normalize_phone("dien_thoai").alias("phone"), "ma_don_hang", "ngay_gio"
+    lines = upload_table(job, "order").where(F.col("ngay_gio").isNotNull()).select(
+        normalize_phone("dien_thoai").alias("phone"), "ma_don_hang", _micros("ngay_gio").alias("_t")
     ).where(F.col("phone").isNotNull())
-    exact = leads.join(raw, "phone", "left").where(F.col("ngay_gio").isNull() | (F.col("ngay_gio") >= F.col("ngay_input")))
-    agg = exact.groupBy("sdt", "ngay_input").agg(
-        F.countDistinct("ma_don_hang").alias("orders_after"), F.min("ngay_gio").alias("first_order_at")
+    ends = lines.groupBy("phone", "ma_don_hang").agg(F.max("_t").alias("_t"))
+    no_lead = [F.lit(None).cast("string").alias("sdt"), F.lit(None).cast("timestamp_ntz").alias("ngay_input")]
+    events = leads.select(
+        "phone", _micros("ngay_input").alias("_t"), F.lit(1).alias("_lead"),
+        F.lit(None).cast("long").alias("_line_t"), F.lit(None).cast("int").alias("_end"), "sdt", "ngay_input",
+    ).unionByName(lines.select(
+        "phone", "_t", F.lit(0).alias("_lead"), F.col("_t").alias("_line_t"), F.lit(None).cast("int").alias("_end"),
+        *no_lead,
+    )).unionByName(ends.select(
+        "phone", "_t", F.lit(0).alias("_lead"), F.lit(None).cast("long").alias("_line_t"), F.lit(1).alias("_end"),
+        *no_lead,
+    ))
+    scanned = running_by_key(
+        events, ["phone"], [F.col("_t").desc(), F.col("_lead").asc()],
+        {"orders_after": ("count", "_end"), "_first": ("min", "_line_t")},
     )
-    out = leads.select("sdt", "ngay_input").join(agg, ["sdt", "ngay_input"], "left")
-    return out.select(
-        "sdt", "ngay_input", F.coalesce("orders_after", F.lit(0)).cast("long").alias("orders_after"),
-        "first_order_at", (F.coalesce("orders_after", F.lit(0)) > 0).alias("converted"),
+    first = F.timestamp_micros(F.col("_first").cast("long")).cast("timestamp_ntz")
+    return scanned.where(F.col("_lead") == 1).select(
+        "sdt", "ngay_input", F.col("orders_after").cast("long"), first.alias("first_order_at"),
+        (F.col("orders_after") > 0).alias("converted"),
     )
 
 
+def _micros(c: str):
+    """Microseconds of a wall-clock value (the session zone is UTC)."""
+    return F.unix_micros(F.col(c).cast("timestamp"))
+
+
 def payment_order_balance(spark: SparkSession, landing_root: str) -> DataFrame:
     """What each uploaded order is worth against what has been paid for it."""
     job = Job.start(spark, landing_root, "payment_order_balance")

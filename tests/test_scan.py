@@ -1,0 +1,67 @@
+"""Running aggregates per key against a brute-force computation."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from mergeway.operators.scan import running_by_key
+
+
+def brute(rows, desc):
+    """For each row: count of non-null v and min/max of w over rows of its key
+    that come at or before it (order t, then tie id)."""
+    out = {}
+    for r in rows:
+        k, t, tie, v, w = r
+        prior = [
+            s for s in rows
+            if s[0] == k and (
+                ((s[1] > t) if desc else (s[1] < t)) or (s[1] == t and s[2] <= tie)
+            )
+        ]
+        ws = [s[4] for s in prior if s[4] is not None]
+        out[(k, t, tie)] = (
+            sum(1 for s in prior if s[3] is not None),
+            float(min(ws)) if ws else None,
+            float(max(ws)) if ws else None,
+        )
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 17])
+@pytest.mark.parametrize("desc", [False, True])
+def test_running_matches_brute_force(spark, partitions, desc):
+    rnd = random.Random(partitions * 2 + desc)
+    rows = []
+    tie = 0
+    # One hot key holds most rows, so it spans many range partitions; a null
+    # key and a few small keys sit beside it.
+    for key, n in [("hot", 300), ("a", 5), ("b", 1), (None, 7), ("c", 40)]:
+        for _ in range(n):
+            tie += 1
+            t = rnd.randint(0, 50)  # repeated times
+            v = rnd.choice([None, 1])
+            w = rnd.choice([None, rnd.randint(-100, 100)])
+            rows.append((key, t, tie, v, w))
+    df = spark.createDataFrame(rows, "k string, t long, tie long, v int, w long")
+    order = [F.col("t").desc() if desc else F.col("t").asc(), F.col("tie").asc()]
+    out = running_by_key(
+        df, ["k"], order, {"n": ("count", "v"), "lo": ("min", "w"), "hi": ("max", "w")}, partitions=partitions
+    )
+    got = {(r["k"], r["t"], r["tie"]): (r["n"], r["lo"], r["hi"]) for r in out.collect()}
+    assert len(got) == len(rows)
+    assert got == brute(rows, desc)
+
+
+def test_running_keeps_columns_and_empty_input(spark):
+    df = spark.createDataFrame([], "k string, t long, v long, extra string")
+    out = running_by_key(df, ["k"], [F.col("t").asc()], {"n": ("count", "v")})
+    assert out.columns == ["k", "t", "v", "extra", "n"]
+    assert out.count() == 0
+
+
+def test_running_rejects_unknown_aggregate(spark):
+    df = spark.createDataFrame([("a", 1)], "k string, t long")
+    with pytest.raises(ValueError):
+        running_by_key(df, ["k"], [F.col("t").asc()], {"s": ("sum", "t")})
