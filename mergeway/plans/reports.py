@@ -10,8 +10,14 @@ from mergeway.functions.phones import normalize_phone
 from mergeway.functions.times import instant_of_iso, local_to_utc_instant, parse_day_first
 from mergeway.operators.scan import running_by_key
 from mergeway.plans.common import Job
-from mergeway.plans.sheets import curated_leads
-from mergeway.plans.uploads import UPLOADS, clean_upload_rows, fold_files
+from mergeway.plans.sheets import LEADS_TABLE_SQL, curated_leads
+from mergeway.plans.uploads import (
+    ORDER_LINES_TABLE_SQL,
+    PAYMENTS_TABLE_SQL,
+    UPLOADS,
+    clean_upload_rows,
+    fold_files,
+)
 from mergeway.sources.grids import select_files
 
 LATE_AFTER_SECONDS = 72 * 3600
@@ -148,3 +154,65 @@ def duplicate_rate_report(spark: SparkSession, landing_root: str) -> DataFrame:
         one = tagged[0].join(tagged[1], "table_name").join(tagged[2], "table_name")
         out = one if out is None else out.unionByName(one)
     return out.select("table_name", "rows", "distinct_rows", "distinct_keys")
+
+
+# Reference SQL (DuckDB, landing tables as views) ---------------------------------
+
+def _phone_sql(x: str) -> str:
+    """DuckDB form of the phone normalisation (null when not a valid number)."""
+    d = f"regexp_replace({x}, '[^0-9]', '', 'g')"
+    fixed = (f"CASE WHEN regexp_full_match({d}, '84[0-9]{{9}}') THEN '0' || substr({d}, 3, 9) "
+             f"WHEN regexp_full_match({d}, '[1-9][0-9]{{8}}') THEN '0' || {d} ELSE {d} END")
+    return f"CASE WHEN regexp_full_match({fixed}, '0[0-9]{{9}}') THEN {fixed} END"
+
+
+LEAD_CONVERSION_SQL = f"""
+WITH leads AS ({LEADS_TABLE_SQL}),
+orders AS ({ORDER_LINES_TABLE_SQL}),
+l AS (SELECT sdt, ngay_input, {_phone_sql("sdt")} AS phone FROM leads),
+o AS (SELECT ma_don_hang, ngay_gio, {_phone_sql("dien_thoai")} AS phone FROM orders WHERE ngay_gio IS NOT NULL)
+SELECT l.sdt, l.ngay_input, count(DISTINCT o.ma_don_hang) AS orders_after, min(o.ngay_gio) AS first_order_at,
+       count(DISTINCT o.ma_don_hang) > 0 AS converted
+FROM l LEFT JOIN o ON o.phone = l.phone AND o.ngay_gio >= l.ngay_input
+WHERE l.phone IS NOT NULL AND l.ngay_input IS NOT NULL
+GROUP BY l.sdt, l.ngay_input
+"""
+
+ORDER_BALANCE_SQL = f"""
+WITH orders AS ({ORDER_LINES_TABLE_SQL}),
+payments AS ({PAYMENTS_TABLE_SQL}),
+oa AS (SELECT ma_don_hang, sum(thanh_tien_dv_sp) FILTER (WHERE ma_dv_sp <> 'total') AS amount
+       FROM orders GROUP BY 1),
+pa AS (SELECT ma_don_hang, sum(so_tien_thanh_toan) AS paid FROM payments GROUP BY 1),
+j AS (SELECT coalesce(oa.ma_don_hang, pa.ma_don_hang) AS ma_don_hang,
+             CAST(coalesce(amount, 0) AS DECIMAL(38,4)) AS order_amount,
+             CAST(coalesce(paid, 0) AS DECIMAL(38,4)) AS paid
+      FROM oa FULL JOIN pa ON oa.ma_don_hang = pa.ma_don_hang)
+SELECT ma_don_hang, order_amount, paid, CAST(order_amount - paid AS DECIMAL(38,4)) AS balance
+FROM j WHERE ma_don_hang IS NOT NULL
+"""
+
+# Event instants: local UTC+7 text, ISO text with its own offset, day-first local text.
+_LOCAL_SQL = "try_cast(trim({c}) AS TIMESTAMP) - INTERVAL 7 HOUR"
+_LAG_EVENTS = {
+    "chat_messages": _LOCAL_SQL.format(c="inserted_at"),
+    "chat_customers": _LOCAL_SQL.format(c="updated_at"),
+    "shop_invoices": "CAST(try_cast(regexp_replace(trim(InvoiceDate), '(\\.\\d{6})\\d+', '\\1') AS TIMESTAMPTZ)"
+                     " AS TIMESTAMP)",
+    "staff_checkins": "try_strptime(trim(CheckinTimeStr), '%d/%m/%Y %H:%M:%S') - INTERVAL 7 HOUR",
+}
+
+LANDING_LAG_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE lag > {LATE_AFTER_SECONDS}) AS late_rows,
+       CAST(floor(max(lag)) AS BIGINT) AS max_lag_seconds
+FROM (SELECT (epoch_us(CAST(fetched_at AS TIMESTAMP)) - epoch_us({event})) / 1e6 AS lag FROM {name})
+WHERE lag IS NOT NULL"""
+    for name, event in _LAG_EVENTS.items()
+)
+
+LANDING_DUPLICATES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {", ".join(keys)} FROM {name})) AS distinct_keys"""
+    for name, keys in LANDING_KEYS.items()
+)

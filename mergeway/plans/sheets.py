@@ -64,3 +64,42 @@ def sheet_survey_sync(spark: SparkSession, landing_root: str, clock: str = RUN_C
     batch = final.withColumn("ingested_at", ntz(clock)).select(*SURVEY_COLUMNS, "ingested_at")
     merged = merge_upsert(job.store.read("survey"), batch, ["sdt", "dau_thoi_gian"], null_safe=True, on_duplicate=None)
     return job.store.write("survey", merged)
+
+
+# Reference SQL (DuckDB, landing tables as views) ---------------------------------
+
+# Blank text: null or only white space, Unicode spaces included.
+BLANK_SQL = "({x} IS NULL OR regexp_full_match({x}, '[\\s\\x0B\\x{{0085}}\\p{{Z}}]*'))"
+
+
+def _grid_sql(prefix: str, tab: str, header_row: int, columns: list[str]) -> str:
+    """Data rows of a sheet range, columns mapped by position, blank rows and blank phones dropped."""
+    width = len(columns)
+    picked = ", ".join(f"c[{i + 1}] AS {name}" for i, name in enumerate(columns))
+    return f"""
+g AS (SELECT file, row_no, list_resize(coalesce(cells, CAST([] AS VARCHAR[])), {width}, '') AS c
+      FROM sheet_rows WHERE starts_with(file, '{prefix}') AND tab = '{tab}' AND row_no > {header_row}),
+r AS (SELECT file, row_no, {picked} FROM g
+      WHERE len(list_filter(c, lambda x: NOT {BLANK_SQL.format(x="x")})) > 0),
+k AS (SELECT * FROM r WHERE NOT {BLANK_SQL.format(x="sdt")})"""
+
+
+LEADS_TABLE_SQL = f"""
+WITH {_grid_sql("sheets/leads_", "2024", 3, LEAD_COLUMNS)}
+SELECT {", ".join("try_strptime(trim(ngay_input), '%d/%m/%Y') AS ngay_input" if c == "ngay_input" else c
+                  for c in LEAD_COLUMNS)},
+       TIMESTAMP '{RUN_CLOCK}' AS ingested_at
+FROM k QUALIFY row_number() OVER (PARTITION BY sdt ORDER BY file DESC, row_no DESC) = 1
+"""
+
+_SERIAL_SQL = (
+    "TIMESTAMP '1899-12-30 00:00:00' + "
+    "to_seconds(CAST(round_even(TRY_CAST(trim(dau_thoi_gian) AS DOUBLE) * 86400, 0) AS BIGINT))"
+)
+
+SURVEY_TABLE_SQL = f"""
+WITH {_grid_sql("sheets/survey_", "Tổng hợp", 2, SURVEY_COLUMNS)},
+t AS (SELECT * REPLACE ({_SERIAL_SQL} AS dau_thoi_gian) FROM k)
+SELECT {", ".join(SURVEY_COLUMNS)}, TIMESTAMP '{RUN_CLOCK}' AS ingested_at
+FROM t QUALIFY row_number() OVER (PARTITION BY sdt, dau_thoi_gian ORDER BY file DESC, row_no DESC) = 1
+"""
