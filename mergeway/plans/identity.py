@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from mergeway.functions.phones import normalize_phone
 from mergeway.plans.common import Job
-from mergeway.plans.sheets import curated_leads
-from mergeway.plans.uploads import UPLOADS, clean_upload_rows, fold_files
+from mergeway.plans.sheets import LEADS_TABLE_SQL, curated_leads
+from mergeway.plans.uploads import CUSTOMERS_TABLE_SQL, UPLOADS, clean_upload_rows, fold_files
 from mergeway.session import checkpoint_root
 from mergeway.sources.grids import select_files
 
@@ -87,3 +87,46 @@ def customer_360(spark: SparkSession, landing_root: str) -> DataFrame:
         count_of("chat").alias("chat_customers"), count_of("crm").alias("crm_contacts"),
         count_of("upload").alias("upload_customers"), count_of("lead").alias("leads"),
     )
+
+
+# Reference SQL (DuckDB, landing tables as views) ---------------------------------
+
+def phone_sql(x: str) -> str:
+    """DuckDB form of the phone normalisation (null when not a valid number)."""
+    d = f"regexp_replace({x}, '[^0-9]', '', 'g')"
+    fixed = (f"CASE WHEN regexp_full_match({d}, '84[0-9]{{9}}') THEN '0' || substr({d}, 3, 9) "
+             f"WHEN regexp_full_match({d}, '[1-9][0-9]{{8}}') THEN '0' || {d} ELSE {d} END")
+    return f"CASE WHEN regexp_full_match({fixed}, '0[0-9]{{9}}') THEN {fixed} END"
+
+
+_RECORDS_SQL = f"""
+leads AS ({LEADS_TABLE_SQL}),
+customers AS ({CUSTOMERS_TABLE_SQL}),
+raw AS (
+  SELECT 'chat' AS source, id AS record_id, unnest(CASE WHEN len(phone_numbers) > 0 THEN phone_numbers
+                                                     ELSE [NULL] END) AS raw_phone FROM chat_customers
+  UNION ALL SELECT 'crm', id, properties['phone'] FROM crm_records WHERE object_type = 'contacts'
+  UNION ALL SELECT 'upload', ma_khach_hang, so_dien_thoai FROM customers
+  UNION ALL SELECT 'lead', sdt, sdt FROM leads),
+recs AS (SELECT source, record_id, source || ':' || record_id AS node, {phone_sql("raw_phone")} AS phone FROM raw)"""
+
+PHONE_SOURCE_COUNTS_SQL = f"""
+WITH {_RECORDS_SQL}
+SELECT phone, count(DISTINCT record_id) FILTER (WHERE source = 'chat') AS chat_customers,
+       count(DISTINCT record_id) FILTER (WHERE source = 'crm') AS crm_contacts,
+       count(DISTINCT record_id) FILTER (WHERE source = 'upload') AS upload_customers,
+       count(DISTINCT record_id) FILTER (WHERE source = 'lead') AS leads
+FROM recs WHERE phone IS NOT NULL GROUP BY phone
+"""
+
+# Reachability by recursion: every node pair joined through shared phones.
+IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE {_RECORDS_SQL},
+links AS (SELECT DISTINCT node, phone FROM recs WHERE phone IS NOT NULL),
+e AS (SELECT DISTINCT a.node AS a, b.node AS b FROM links a JOIN links b ON a.phone = b.phone),
+reach(a, b) AS (SELECT a, b FROM e UNION SELECT reach.a, e.b FROM reach JOIN e ON reach.b = e.a),
+best AS (SELECT a AS node, min(b) AS identity FROM reach GROUP BY a),
+nodes AS (SELECT DISTINCT source, record_id, node FROM recs)
+SELECT source, record_id, coalesce(best.identity, nodes.node) AS identity
+FROM nodes LEFT JOIN best ON nodes.node = best.node
+"""

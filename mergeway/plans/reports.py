@@ -10,6 +10,7 @@ from mergeway.functions.phones import normalize_phone
 from mergeway.functions.times import instant_of_iso, local_to_utc_instant, parse_day_first
 from mergeway.operators.scan import running_by_key
 from mergeway.plans.common import Job
+from mergeway.plans.identity import phone_sql
 from mergeway.plans.sheets import LEADS_TABLE_SQL, curated_leads
 from mergeway.plans.uploads import (
     ORDER_LINES_TABLE_SQL,
@@ -158,19 +159,11 @@ def duplicate_rate_report(spark: SparkSession, landing_root: str) -> DataFrame:
 
 # Reference SQL (DuckDB, landing tables as views) ---------------------------------
 
-def _phone_sql(x: str) -> str:
-    """DuckDB form of the phone normalisation (null when not a valid number)."""
-    d = f"regexp_replace({x}, '[^0-9]', '', 'g')"
-    fixed = (f"CASE WHEN regexp_full_match({d}, '84[0-9]{{9}}') THEN '0' || substr({d}, 3, 9) "
-             f"WHEN regexp_full_match({d}, '[1-9][0-9]{{8}}') THEN '0' || {d} ELSE {d} END")
-    return f"CASE WHEN regexp_full_match({fixed}, '0[0-9]{{9}}') THEN {fixed} END"
-
-
 LEAD_CONVERSION_SQL = f"""
 WITH leads AS ({LEADS_TABLE_SQL}),
 orders AS ({ORDER_LINES_TABLE_SQL}),
-l AS (SELECT sdt, ngay_input, {_phone_sql("sdt")} AS phone FROM leads),
-o AS (SELECT ma_don_hang, ngay_gio, {_phone_sql("dien_thoai")} AS phone FROM orders WHERE ngay_gio IS NOT NULL)
+l AS (SELECT sdt, ngay_input, {phone_sql("sdt")} AS phone FROM leads),
+o AS (SELECT ma_don_hang, ngay_gio, {phone_sql("dien_thoai")} AS phone FROM orders WHERE ngay_gio IS NOT NULL)
 SELECT l.sdt, l.ngay_input, count(DISTINCT o.ma_don_hang) AS orders_after, min(o.ngay_gio) AS first_order_at,
        count(DISTINCT o.ma_don_hang) > 0 AS converted
 FROM l LEFT JOIN o ON o.phone = l.phone AND o.ngay_gio >= l.ngay_input
