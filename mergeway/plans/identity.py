@@ -39,30 +39,36 @@ def customer_records(job: Job) -> DataFrame:
     return allr.select("source", "record_id", normalize_phone("raw_phone").alias("phone"))
 
 
-def connected_identities(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_identities(edges: DataFrame) -> DataFrame:
     """Label every node of a record-phone graph with the smallest node of its group.
 
     ``edges`` has ``node`` (record key) and ``phone`` (nullable). Labels
-    propagate record -> phone -> record by min-aggregates until no label
-    changes; a phone shared by many records costs one partial aggregate,
-    never all pairs. Each round is checkpointed to cut the lineage.
+    propagate record -> phone -> record by min-aggregates; a phone shared by
+    many records costs one partial aggregate, never all pairs. After each
+    propagation a node also takes the label of its label (pointer jumping),
+    so long chains collapse in few rounds. A label is always a node of the
+    same group and labels only decrease, so the loop ends when no label
+    changes. Each round is checkpointed to cut the lineage.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)  # makes sure a checkpoint folder is configured
     links = edges.where(F.col("phone").isNotNull()).select("node", "phone").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_phone = links.join(labels, "node").groupBy("phone").agg(F.min("label").alias("plabel"))
         proposed = links.join(per_phone, "phone").groupBy("node").agg(F.min("plabel").alias("cand"))
-        nxt = labels.join(proposed, "node", "left").select(
+        spread = labels.join(proposed, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
+            F.col("label").alias("_before"),
+        )
+        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        nxt = spread.join(hop, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"), "_before",
         ).checkpoint()
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
+        changed = nxt.where(F.col("label") != F.col("_before")).limit(1).count()
+        labels = nxt.drop("_before")
         if changed == 0:
             return labels
-    raise RuntimeError("identity labels did not converge")
 
 
 def customer_identity_resolution(spark: SparkSession, landing_root: str) -> DataFrame:
