@@ -321,3 +321,35 @@ SELECT t.object_type, t.from_id, count(t.lpos) AS link_count, any_value(w.to_id)
 FROM typed t LEFT JOIN last_wanted w ON t.object_type = w.object_type AND t.from_id = w.from_id
 GROUP BY 1, 2
 """
+
+
+def _prop_sql(name: str) -> str:
+    return f"r.properties['{name}']"
+
+
+def _linked_sql(object_type: str, properties: dict, typed: dict | None = None, where: str = "true") -> str:
+    """Latest landed row per id, its properties and the contact from the link pages."""
+    typed = typed or {}
+    picked = ", ".join(
+        f"{typed.get(out, '{x}').format(x=_prop_sql(name))} AS {out}" for name, out in properties.items()
+    )
+    return f"""
+WITH links AS ({CONTACT_LINKS_SQL}),
+r AS (SELECT * FROM crm_records r WHERE object_type = '{object_type}' AND {where}
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, landed_path DESC, line_no DESC) = 1)
+SELECT r.id, {picked}, l.contact_id,
+       {_local("r.createdAt")} AS created_datetime, {_local("r.properties['hs_lastmodifieddate']")} AS updated_datetime
+FROM r LEFT JOIN links l ON l.object_type = '{object_type}' AND l.from_id = r.id
+"""
+
+
+DEALS_OF_DAY_SQL = _linked_sql(
+    "deals", DEAL_PROPERTIES,
+    where=f"{_local(_prop_sql('hs_lastmodifieddate'))} >= TIMESTAMP '2024-06-02 00:00:00' "
+          f"AND {_local(_prop_sql('hs_lastmodifieddate'))} < TIMESTAMP '2024-06-03 00:00:00'",
+)
+TICKETS_TABLE_SQL = _linked_sql("tickets", TICKET_PROPERTIES, typed={
+    "create_date": _local("{x}"), "close_date": _local("{x}"),
+    "time_to_close": "TRY_CAST(trim(nullif({x}, '')) AS BIGINT)",
+})
+FEEDBACK_TABLE_SQL = _linked_sql("feedback_submissions", FEEDBACK_PROPERTIES)
