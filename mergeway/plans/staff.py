@@ -12,6 +12,7 @@ from mergeway.functions.values import resolve_url
 from mergeway.operators.dedup import latest_per_key
 from mergeway.operators.merge import merge_selective, merge_upsert
 from mergeway.plans.common import Job, ntz
+from mergeway.plans.ledger import PAGE_VERDICTS_SQL
 from mergeway.sinks.jsonl import write_jsonl_by_path
 from mergeway.sinks.tables import stage_run
 from mergeway.sources.pages import unwrap_pages
@@ -134,3 +135,20 @@ SELECT employee_code, CAST(checkin_datetime AS DATE) AS work_date, min(checkin_d
        CAST(floor((epoch(max(checkin_datetime)) - epoch(min(checkin_datetime))) / 60) AS BIGINT) AS span_minutes
 FROM o GROUP BY 1, 2
 """
+
+_EMPLOYEE_TEXT = ", ".join(f"json_extract_string(rec, '$.{f}') AS {f}" for f in [*EMPLOYEE_FIELDS, "Avatar", "FaceUrl"])
+
+EMPLOYEES_TABLE_SQL = f"""
+WITH {PAGE_VERDICTS_SQL},
+l AS (SELECT fetched_at, fetch_id, CASE WHEN json_type(body, '$.Data') = 'ARRAY' THEN json_extract(body, '$.Data[*]') END AS arr
+      FROM v WHERE reason IS NULL AND entity = 'employees'),
+r AS (SELECT fetched_at, fetch_id, generate_subscripts(arr, 1) AS pos, unnest(arr) AS rec FROM l),
+e AS (SELECT fetched_at, fetch_id, pos, {_EMPLOYEE_TEXT} FROM r),
+k AS (SELECT *, coalesce(nullif(Avatar, ''), nullif(FaceUrl, '')) AS chosen FROM e WHERE EmployeeCode IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY EmployeeCode ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) = 1)
+SELECT {", ".join(EMPLOYEE_FIELDS)},
+       CASE WHEN chosen IS NULL THEN NULL WHEN starts_with(chosen, 'http') THEN chosen
+            ELSE '{AVATAR_BASE_URL}' || chosen END AS Avatar,
+       TIMESTAMP '2025-01-01 07:00:00' AS ingested_at
+FROM k
+"""
