@@ -246,6 +246,47 @@ def crm_landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
     return job.store.write("crm_landing_manifest", written.select("landed_path", "object_type", "lines"))
 
 
+def landing_changes(records: DataFrame) -> DataFrame:
+    """Per record id, the properties that differ between its last two landings.
+
+    Landings are ordered by (ingested_at, landed_path, line_no). The newest
+    landing per id and the newest one strictly before it come from two
+    ``max_by`` aggregates (map-side combined, so an id landed very often is
+    reduced before the shuffle); the second joins each row to its id's one
+    newest landing, a many-to-one join. A property present on one side only
+    counts as changed; equal values, nulls included, do not.
+    """
+    arrival = F.struct("ingested_at", "landed_path", "line_no")
+    rows = records.select("id", "properties", arrival.alias("_arrival"))
+    newest = rows.groupBy("id").agg(
+        F.max_by(F.struct("properties", "_arrival"), F.col("_arrival")).alias("_new")
+    ).select("id", F.col("_new.properties").alias("_new_props"), F.col("_new._arrival").alias("_top"))
+    before = rows.join(newest.select("id", "_top"), "id").where(F.col("_arrival") < F.col("_top"))
+    previous = before.groupBy("id").agg(F.max_by(F.col("properties"), F.col("_arrival")).alias("_old_props"))
+    pairs = newest.join(previous, "id")
+    fields = F.array_union(
+        F.coalesce(F.map_keys("_new_props"), F.array().cast("array<string>")),
+        F.coalesce(F.map_keys("_old_props"), F.array().cast("array<string>")),
+    )
+    exploded = pairs.select("id", F.col("_top.ingested_at").alias("changed_at"), "_new_props", "_old_props",
+                            F.explode(fields).alias("field"))
+    old = F.try_element_at(F.col("_old_props"), F.col("field"))
+    new = F.try_element_at(F.col("_new_props"), F.col("field"))
+    has_old = F.coalesce(F.array_contains(F.map_keys("_old_props"), F.col("field")), F.lit(False))
+    has_new = F.coalesce(F.array_contains(F.map_keys("_new_props"), F.col("field")), F.lit(False))
+    changed = (has_old != has_new) | ~old.eqNullSafe(new)
+    return exploded.where(changed).select(
+        "id", "field", old.alias("old_value"), new.alias("new_value"), has_old.alias("was_present"),
+        has_new.alias("is_present"), "changed_at",
+    )
+
+
+def crm_contact_changes(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Per contact, the properties that changed between its last two landings."""
+    job = Job.start(spark, landing_root, "crm_contact_changes")
+    return landing_changes(records_of(job.table("crm_records"), "contacts"))
+
+
 # Reference SQL (DuckDB, landing tables as views) ---------------------------------
 
 def _local(expr: str) -> str:
@@ -353,3 +394,18 @@ TICKETS_TABLE_SQL = _linked_sql("tickets", TICKET_PROPERTIES, typed={
     "time_to_close": "TRY_CAST(trim(nullif({x}, '')) AS BIGINT)",
 })
 FEEDBACK_TABLE_SQL = _linked_sql("feedback_submissions", FEEDBACK_PROPERTIES)
+
+CONTACT_CHANGES_SQL = """
+WITH r AS (SELECT id, properties, {'i': ingested_at, 'p': landed_path, 'l': line_no} AS a
+           FROM crm_records WHERE object_type = 'contacts'),
+newest AS (SELECT id, arg_max(properties, a) AS new_props, max(a) AS top FROM r GROUP BY id),
+previous AS (SELECT r.id, arg_max(r.properties, r.a) AS old_props FROM r JOIN newest n ON r.id = n.id
+             WHERE r.a < n.top GROUP BY r.id),
+pairs AS (SELECT n.id, n.top.i AS changed_at, n.new_props, p.old_props FROM newest n JOIN previous p ON n.id = p.id),
+f AS (SELECT *, unnest(list_distinct(list_concat(coalesce(map_keys(new_props), []), coalesce(map_keys(old_props), []))))
+                AS field FROM pairs),
+v AS (SELECT id, field, old_props[field] AS old_value, new_props[field] AS new_value,
+             coalesce(list_contains(map_keys(old_props), field), false) AS was_present,
+             coalesce(list_contains(map_keys(new_props), field), false) AS is_present, changed_at FROM f)
+SELECT * FROM v WHERE was_present <> is_present OR old_value IS DISTINCT FROM new_value
+"""
