@@ -116,6 +116,11 @@ def shop_daily_sync(
     Queue entries without a document stay pending for the next run.
     """
     job = Job.start(spark, landing_root, "shop_daily_sync")
+    return run_shop_day(job, as_of, lookback_days)
+
+
+def run_shop_day(job: Job, as_of: str, lookback_days: int) -> DataFrame:
+    """One daily run: invoices of the window, their queue entries and the lines of queued invoices."""
     day = parse_day(as_of)
     start = F.lit(str(day.fromordinal(day.toordinal() - lookback_days))).cast("timestamp_ntz")
     end = F.lit(str(day.fromordinal(day.toordinal() + 1))).cast("timestamp_ntz")
@@ -140,6 +145,26 @@ def shop_daily_sync(
     return lines
 
 
+QUEUE_SCHEMA = "InvoiceId string, done boolean, state string"
+
+
+def shop_invoice_queue_state(
+    spark: SparkSession, landing_root: str, as_of: str = "2024-06-02", lookback_days: int = 1
+) -> DataFrame:
+    """The detail work queue after one daily run: each queued invoice, done or still pending.
+
+    Pending entries are the invoices whose detail document has not landed;
+    the next run's fetcher takes them first.
+    """
+    job = Job.start(spark, landing_root, "shop_invoice_queue_state")
+    run_shop_day(job, as_of, lookback_days)
+    queue = job.store.read("invoice_detail_queue")
+    if queue is None:
+        return spark.createDataFrame([], QUEUE_SCHEMA)
+    state = F.when(F.col("done"), F.lit("done")).otherwise(F.lit("pending"))
+    return queue.select("InvoiceId", "done", state.alias("state"))
+
+
 def pending_detail_keys(spark: SparkSession, landing_root: str) -> DataFrame:
     """Invoices seen in list pages whose detail document is not stored yet."""
     job = Job.start(spark, landing_root, "pending_detail_keys")
@@ -419,3 +444,13 @@ SELECT coalesce(stock.BranchId, sales.BranchId) AS BranchId, coalesce(stock.Code
        CAST(coalesce(on_hand, 0) AS DECIMAL(38,4)) AS on_hand, CAST(coalesce(sold_qty, 0) AS DECIMAL(38,4)) AS sold_qty
 FROM stock FULL OUTER JOIN sales ON stock.BranchId IS NOT DISTINCT FROM sales.BranchId AND stock.Code = sales.Code
 """
+
+DETAIL_QUEUE_STATE_SQL = f"""
+WITH {_TYPED_INVOICES},
+queue AS (SELECT DISTINCT InvoiceId FROM typed
+          WHERE d >= TIMESTAMP '2024-06-01 00:00:00' AND d < TIMESTAMP '2024-06-03 00:00:00'),
+docs AS (SELECT DISTINCT InvoiceId FROM shop_invoice_details)
+SELECT q.InvoiceId, docs.InvoiceId IS NOT NULL AS done,
+       CASE WHEN docs.InvoiceId IS NOT NULL THEN 'done' ELSE 'pending' END AS state
+FROM queue q LEFT JOIN docs ON q.InvoiceId = docs.InvoiceId
+"""
