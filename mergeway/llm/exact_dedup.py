@@ -71,7 +71,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "chunk-recipes",
     )
     order = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
-    groups = recipes.groupBy("recipe").agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+    # Written once, so that the join deals both sides out anew and can split a recipe with very many copies.
+    groups = settle(recipes.groupBy("recipe").agg(F.min(order).alias("best"), F.count("*").alias("group_size")), "recipe-groups")
     return recipes.join(groups, "recipe").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),

@@ -77,7 +77,8 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     )
     matches = windows.join(shared, "fingerprint", "left_semi")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "last")
-    origin = matches.groupBy("fingerprint", "content").agg(F.min(order).alias("origin"))
+    # Written once, so that the join can split a passage with very many copies.
+    origin = settle(matches.groupBy("fingerprint", "content").agg(F.min(order).alias("origin")), "window-origins")
     same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
     later = matches.join(origin, ["fingerprint", "content"]).where(~same | (F.col("first") > F.col("origin.last")))
     by_start = Window.partitionBy(*DOC).orderBy("first", "last")

@@ -117,7 +117,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         texts.mapInArrow(_signed(size), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "minhash"
     )
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = named.groupBy("set_key").agg(F.min("doc_id").alias("v"))
+    # Written once, so that joins can split a set with very many copies.
+    sets = settle(named.groupBy("set_key").agg(F.min("doc_id").alias("v")), "distinct-sets")
     equal = named.join(sets, "set_key").where("doc_id != v").select(F.col("doc_id").alias("a"), F.col("v").alias("b"))
 
     members = (
