@@ -9,7 +9,8 @@ Groups of copies may be huge, so candidates are never paired with each other. Do
 shingle set count once. Each remaining one is first compared with the smallest it shares
 a band with, then with the smallest of each of its bands that is not yet in its
 component. Only what still differs from its band's first document is compared with the rest
-of the band, which makes the search complete: linked documents that share a band end in one component.
+of the band, inside the join, which returns no more than the links it finds. So linked
+documents that share a band end in one component.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.llm.components import connected_components
-from mergeway.llm.tables import settle
-from mergeway.llm.textscan import blocks, distinct, mix, shingles
+from mergeway.llm.tables import let, settle
+from mergeway.llm.textscan import blocks, mix, shingles
 
 CIRCLE = 1 << 20
-BANDS, WIDTH = 32, 4
+#: At a similarity of 0.8 a pair shares no band once in 12,000 times, at 0.85 once in five million.
+BANDS, WIDTH = 40, 7
 
 
 class CirculantMinHash:
@@ -78,24 +80,19 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, rows in blocks(batch.column("text")):
-                found = [items.tobytes() for items in shingles(data, rows, size)]
-                yield pa.record_batch([batch.column("doc_id")[first : first + len(found)], pa.array(found, pa.large_binary())], ["v", "items"])
+                found = list(shingles(data, rows, size))
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))
+                yield pa.record_batch([batch.column("doc_id")[first : first + len(found)], lists], ["v", "items"])
 
     return run
 
 
-def _confirmed(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("items_a"), batch.column("items_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(x) + len(y)
-                same = both - len(distinct(np.concatenate((x, y))))
-                keep.append(100 * same >= percent * (both - same))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
+def _similar(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets, given as arrays, share ``percent`` of their union."""
+    return let(
+        F.size(F.array_intersect(x, y)), lambda same: 100 * same >= percent * (F.size(x) + F.size(y) - same)
+    )
 
 
 def _comparable(m: Column, n: Column, percent: int) -> Column:
@@ -132,7 +129,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sizes = members.groupBy("v").agg(F.max("n_shingles").alias("n"))
     items = settle(
         texts.join(sizes.select(F.col("v").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-            _sets(size), "v long, items binary"
+            _sets(size), "v long, items array<long>"
         ),
         "shingle-sets",
     )
@@ -140,9 +137,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     def confirm(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose full sets are similar enough."""
         with_b = pairs.join(items.select(F.col("v").alias("b"), F.col("items").alias("items_b")), "b")
-        return with_b.join(items.select(F.col("v").alias("a"), F.col("items").alias("items_a")), "a").mapInArrow(
-            _confirmed(percent), "a long, b long"
-        )
+        both = with_b.join(items.select(F.col("v").alias("a"), F.col("items").alias("items_a")), "a")
+        return both.where(_similar(F.col("items_a"), F.col("items_b"), percent)).select("a", "b")
 
     def labelled(links: DataFrame) -> DataFrame:
         """``members`` with the component that each belongs to so far."""
@@ -165,17 +161,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     now = settle(labelled(links), "near-labels")
     of_heads = now.where("v = head").select("band", F.col("component").alias("head_component"))
-    apart = now.join(of_heads, "band").where("component != head_component").select(
-        "band", F.col("v").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), "head"
-    )
-    rest = (
-        now.select("band", F.col("v").alias("a"), "component", "n_shingles")
-        .join(apart, "band")
-        .where((F.col("component") != F.col("component_b")) & (F.col("a") != F.col("head")) & _comparable(F.col("n_shingles"), F.col("n_b"), percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+    apart = now.join(of_heads, "band").where("component != head_component").select("band", "v", "component", "head")
+    apart = settle(apart, "near-apart")
+    others = now.join(apart.select("band").distinct(), "band", "left_semi").select("band", "v", "component").join(items, "v")
+    apart = apart.join(items, "v").select(
+        "band", F.col("v").alias("b"), F.col("component").alias("component_b"), "head", F.col("items").alias("items_b")
     )
-    links = links.unionAll(confirm(rest)).unionAll(equal)
+    rest = others.join(
+        apart,
+        (others["band"] == apart["band"])
+        & (F.col("component") != F.col("component_b"))
+        & (F.col("v") != F.col("head"))
+        & _comparable(F.size("items"), F.size("items_b"), percent)
+        & _similar(F.col("items"), F.col("items_b"), percent),
+    ).select(F.col("v").alias("a"), "b")
+    links = links.unionAll(rest).unionAll(equal)
     components = connected_components(links).select(F.col("vertex").alias("doc_id"), "component")
     return signed.join(components, "doc_id", "left").select(
         "doc_id",
