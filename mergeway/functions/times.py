@@ -93,9 +93,11 @@ def floor_second(ntz) -> Column:
 def serial_to_timestamp(c) -> Column:
     """Spreadsheet day serial (days since 1899-12-30) rounded to the second.
 
-    Text that is not a number gives null. Rounding is half to even.
+    Text that is not a number, or whose day lies outside the years 1 to 9999,
+    gives null. Rounding is half to even.
     """
-    days = F.trim(_c(c)).try_cast("double")
+    number = F.trim(_c(c)).try_cast("double")
+    days = F.when((number >= -693593) & (number < 2958466), number)
     seconds = F.bround(days * F.lit(86400.0), 0).cast("long")
     return F.timestamp_add("SECOND", seconds, F.lit(SERIAL_ORIGIN).cast("timestamp_ntz"))
 

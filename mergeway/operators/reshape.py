@@ -91,24 +91,6 @@ def union_tagged(first: Column, second: Column, labels: tuple[str, str], tag: st
 
 # Header normalisation ------------------------------------------------------
 
-def normalize_header(name: str | None) -> str:
-    """Header text to a column identifier.
-
-    NFD, map đ/Đ to d, drop non-ASCII, lower-case, ``/`` to ``_``, drop
-    characters that are neither word characters nor white space, white-space
-    runs to ``_``, then drop anything outside ``a-z0-9_``.
-    """
-    import re
-
-    if name is None:
-        return ""
-    text = unicodedata.normalize("NFD", name).replace("đ", "d").replace("Đ", "d")
-    text = text.encode("ascii", "ignore").decode("ascii").lower().replace("/", "_")
-    text = re.sub(r"[^\w\s]", "", text)
-    text = re.sub(r"\s+", "_", text)
-    return re.sub(r"[^a-z0-9_]", "", text)
-
-
 def _accent_table() -> tuple[str, str]:
     """Precomposed Latin letters and the ASCII letter NFD leaves of them.
 
@@ -131,7 +113,7 @@ _ACCENTED, _BASE = _accent_table()
 
 
 def normalize_header_col(c: str | Column) -> Column:
-    """Column expression form of :func:`normalize_header` for a column of headers.
+    """Header text to a column identifier of ``a-z``, ``0-9`` and ``_``; null becomes empty.
 
     Composed (NFC) and decomposed (NFD) text both normalise: combining marks
     are dropped and precomposed Latin letters map to their base letter.
@@ -142,13 +124,13 @@ def normalize_header_col(c: str | Column) -> Column:
     text = F.lower(text)
     text = F.regexp_replace(text, "/", "_")
     text = F.regexp_replace(text, r"[^\w\s]", "")
-    text = F.regexp_replace(text, r"\s+", "_")
-    return F.coalesce(F.regexp_replace(text, r"[^a-z0-9_]", ""), F.lit(""))
+    return F.coalesce(F.regexp_replace(text, r"\s+", "_"), F.lit(""))
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column to its normalised identifier; collisions raise."""
-    names = [normalize_header(c) for c in df.columns]
+    headers = [normalize_header_col(F.lit(c)).alias(f"h{i}") for i, c in enumerate(df.columns)]
+    names = list(df.sparkSession.range(1).select(*headers).first())
     seen: dict[str, str] = {}
     for orig, new in zip(df.columns, names):
         if new in seen:

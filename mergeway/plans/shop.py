@@ -54,14 +54,15 @@ def latest_invoices(cleaned: DataFrame) -> DataFrame:
     return latest_per_key(cleaned, ["InvoiceId"], [("InvoiceDate", "desc"), ("seq", "desc")])
 
 
-def load_invoices(store: TableStore, raw_batch: DataFrame, table: str = "shop_invoices") -> DataFrame | None:
+def load_invoices(store: TableStore, raw_batch: DataFrame, table: str = "shop_invoices") -> DataFrame:
     """One incremental run: dedup the batch, upsert on ``InvoiceId``, write a version.
 
-    An empty batch skips the run and leaves the table as it was.
+    An empty batch skips the run and leaves the table as it was; before the
+    first load that is an empty table.
     """
-    if raw_batch.isEmpty():
-        return store.read(table)
     batch = latest_invoices(clean_invoices(raw_batch)).drop("seq")
+    if raw_batch.isEmpty():
+        return store.read(table) or batch
     merged = merge_upsert(store.read(table), batch, ["InvoiceId"], on_duplicate=None)
     return store.write(table, merged)
 
@@ -112,7 +113,8 @@ def shop_daily_sync(
     """The shop entry point for one local day.
 
     Invoices dated in ``[as_of - lookback, as_of]`` are loaded, queued for
-    their detail documents, and the lines of queued invoices are loaded.
+    their detail documents together with those still pending from earlier runs,
+    and the lines of queued invoices are loaded.
     Queue entries without a document stay pending for the next run.
     """
     job = Job.start(spark, landing_root, "shop_daily_sync")
@@ -129,12 +131,16 @@ def run_shop_day(job: Job, as_of: str, lookback_days: int) -> DataFrame:
     empty_lines = job.spark.createDataFrame([], invoice_lines(job.table("shop_invoice_details")).schema)
     if window.isEmpty():
         return job.store.read("shop_invoice_lines") or empty_lines
-    invoices = job.store.write(
+    job.store.write(
         "shop_invoices", merge_upsert(job.store.read("shop_invoices"), latest_invoices(window).drop("seq"),
                                       ["InvoiceId"], on_duplicate=None)
     )
     details = job.table("shop_invoice_details")
-    queue = invoices.select("InvoiceId").distinct()
+    queue = window.select("InvoiceId")
+    earlier = job.store.read("invoice_detail_queue")
+    if earlier is not None:
+        queue = queue.unionAll(earlier.where("NOT done").select("InvoiceId"))
+    queue = queue.distinct()
     documents = details.join(queue, "InvoiceId", "left_semi")
     lines = load_lines(job.store, invoice_lines(documents))
     done = documents.select("InvoiceId").distinct().withColumn("done", F.lit(True))

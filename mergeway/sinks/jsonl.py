@@ -19,6 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Spark keeps microseconds; its default text form has milliseconds only.
+_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _MANIFEST = pa.schema([("_path", pa.string()), ("_tag", pa.string()), ("lines", pa.int64())])
 
 
@@ -45,7 +51,7 @@ def write_jsonl_by_path(
         F.col(path_col).alias("_path"),
         (F.col(tag_col) if tag_col else F.lit(None).cast("string")).alias("_tag"),
         (F.col(order_col) if order_col else F.lit(0)).cast("long").alias("_order"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in omit]), {"ignoreNullFields": "false"}).alias("_line"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in omit]), _JSON).alias("_line"),
     )
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = payload.repartitionByRange(n, "_path").sortWithinPartitions("_path", "_order")

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergeway.session import new_work_dir
+
 Sender = Callable[[list[dict], str], dict]
 
 RECEIPT_SCHEMA = "batch_key string, partition int, batch_no int, records int, status string, receipt string"
@@ -69,4 +71,7 @@ def post_record_batches(
         if pending:
             yield flush(pending, batch_no)
 
-    return ordered.select("_record").mapInArrow(post, RECEIPT_SCHEMA)
+    # Receipts are written once, so that reading them again doesn't post again.
+    path = new_work_dir(df.sparkSession, "batch-receipts")
+    ordered.select("_record").mapInArrow(post, RECEIPT_SCHEMA).write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -31,14 +31,14 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, committed: bool = True) -> list[int]:
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         found = []
         for st in fs.listStatus(p):
             m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if m and (not committed or fs.exists(st.getPath().suffix("/_SUCCESS"))):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -59,8 +59,8 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it read back from files."""
-        latest = self.latest_version(name)
-        version = 1 if latest is None else latest + 1
+        # An interrupted write leaves its folder behind; its number is not used again.
+        version = max(self._versions(name, committed=False), default=0) + 1
         path = self.path(name, version)
         writer = df.write.mode("errorifexists")
         if partition_by:

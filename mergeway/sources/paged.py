@@ -84,8 +84,12 @@ class _Reader(DataSourceReader):
         total_path = self.o.get("totalpath", "Data.Total").split(".")
         for a in self.accounts:
             status, text = self.transport(self._request(a, page=1))
-            total = _dig(json.loads(text), total_path) if status == 200 else None
-            pages = math.ceil(int(total) / self.size) if total else 0
+            try:
+                total = int(_dig(json.loads(text), total_path)) if status == 200 else 0
+            except (ValueError, TypeError):
+                total = 0
+            # A failed or empty first page is read and emitted as well.
+            pages = max(math.ceil(total / self.size), 1)
             for first in range(1, pages + 1, self.per_partition):
                 parts.append(_Slice(a, first, min(first + self.per_partition - 1, pages)))
         return parts
@@ -179,7 +183,10 @@ def fetch_children(
                         out[k].append(v)
                     if not page_size or status != 200:
                         break
-                    body = json.loads(text)
+                    try:
+                        body = json.loads(text)
+                    except ValueError:
+                        break  # the page is kept as it came
                     rows = next((v for v in body.values() if isinstance(v, list)), []) if isinstance(body, dict) else []
                     if len(rows) < page_size or (stop is not None and stop(body)):
                         break

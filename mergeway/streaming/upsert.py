@@ -1,14 +1,13 @@
 """Stream upserts: keep a curated table current from arriving landing files.
 
 A file stream feeds ``foreachBatch``; each micro-batch is cleaned, reduced
-to one row per key and merged into the curated table, whose new version is
-named after the batch id. The stream's checkpoint sits beside the table.
+to one row per key and merged into the curated table as its next version.
+The stream's checkpoint sits beside the table.
 
-Restarts are exact. Spark replays at most the batch that was in flight; if
-its version was already committed the batch is skipped, otherwise it is
-merged again. Rows are merged only when they are strictly newer than the
-stored row (by an arrival column), so the final table does not depend on
-where batch boundaries fall.
+Restarts are exact. Rows are merged only when they are strictly newer than the
+stored row (by an arrival column), so merging a replayed batch again changes
+nothing, and the final table does not depend on where batch boundaries fall.
+A table that a batch load wrote without the arrival column counts as older.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mergeway.operators.dedup import latest_per_key
@@ -29,21 +29,17 @@ def upsert_batch(
     store: TableStore,
     table: str,
     batch: DataFrame,
-    batch_id: int,
     keys: list[str],
     arrival: str,
     build: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Merge one micro-batch; a replayed, already committed batch is skipped."""
-    version = batch_id + 1
-    latest = store.latest_version(table) or 0
-    if latest >= version:
-        return
+    """Merge one micro-batch into the table's newest version."""
     rows = build(batch)
     newest = latest_per_key(rows, keys, [(arrival, "desc")])
-    merged = merge_upsert(store.read(table), newest, keys, only_if_newer=arrival, on_duplicate=None)
-    path = store.path(table, version)
-    merged.write.mode("overwrite").parquet(path)
+    stored = store.read(table)
+    if stored is not None and arrival not in stored.columns:
+        stored = stored.withColumn(arrival, F.lit(None).cast(newest.schema[arrival].dataType))
+    store.write(table, merge_upsert(stored, newest, keys, only_if_newer=arrival, on_duplicate=None))
 
 
 def run_stream_upsert(
@@ -69,7 +65,7 @@ def run_stream_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if before_batch is not None:
             before_batch(batch_id)
-        upsert_batch(store, table, batch, batch_id, keys, arrival, build)
+        upsert_batch(store, table, batch, keys, arrival, build)
 
     stream = (
         spark.readStream.schema(schema)

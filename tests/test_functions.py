@@ -10,7 +10,7 @@ from mergeway.functions import times
 from mergeway.functions.hashing import blake2b_hex, blake2b_short_number, hash_id_128, hash_id_numeric
 from mergeway.functions.phones import normalize_phone
 from mergeway.functions.values import fallback_if_falsy, resolve_url
-from mergeway.operators.reshape import normalize_header, normalize_header_col
+from mergeway.operators.reshape import normalize_header_col
 
 
 def one(spark, col, value, schema="v string"):
@@ -100,9 +100,8 @@ def test_normalize_phone(spark, raw, expected):
     ("Mã DV/SP", "ma_dv_sp"), ("Mã đơn hàng", "ma_don_hang"), ("Thành tiền ĐH/TLT", "thanh_tien_dh_tlt"),
     ("Ngày input (*)\n(dd/mm/yyyy)", "ngay_input_dd_mm_yyyy"), ("", ""),
 ])
-def test_normalize_header_python_and_column_agree(spark, header, expected):
+def test_normalize_header_of_composed_and_decomposed_text(spark, header, expected):
     import unicodedata
 
-    assert normalize_header(header) == expected
     assert one(spark, normalize_header_col("v"), header) == expected
     assert one(spark, normalize_header_col("v"), unicodedata.normalize("NFD", header)) == expected
