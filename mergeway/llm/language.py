@@ -101,7 +101,7 @@ def _clusters(vectors: np.ndarray, most: int) -> np.ndarray:
     return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
 
 
-def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 4000) -> LanguageModel | None:
+def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 2000) -> LanguageModel | None:
     """A model from all of ``docs`` with a ``lang`` and a text that has letters; None if there are none.
 
     N-gram rarity counts every document. Centroids are clustered from about ``sample`` documents
@@ -119,10 +119,12 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 4000) -> Lan
     share = max(sample // len(per_language), 1)
     chance = F.create_map(*[F.lit(x) for k, n in per_language.items() for x in (k, min(1.0, share / n))])
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.element_at(chance, F.col("lang")) * (1 << 30)
-    rows = known.where(drawn).select("lang", "text").mapInArrow(_vectors(rarity), "lang string, vector binary").collect()
+    rows = known.where(drawn).select("lang", "text").mapInArrow(_vectors(rarity), "lang string, vector binary").toArrow()
+    named = np.array(rows.column("lang").to_pylist(), object)
     centroids, languages, least = [], [], []
-    for lang in sorted({r["lang"] for r in rows}):
-        vectors = np.array([np.frombuffer(r["vector"], np.float32) for r in rows if r["lang"] == lang])
+    for lang in sorted(set(named)):
+        own_rows = rows.column("vector").filter(pa.array(named == lang, pa.bool_()))
+        vectors = np.array([np.frombuffer(v.as_buffer(), np.float32) for v in own_rows])
         found = _clusters(vectors, clusters)
         centroids.append(found)
         languages += [lang] * len(found)
