@@ -55,9 +55,12 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts by kind and all places."""
     base = ("email", "ip", "card", "phone")
     found = pii.find_personal_data(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(_within(F.col("spans"), base), 256).alias("base_sha256"), _within(F.col("spans")).alias("spans")
+        "doc_id", *map(number, base), F.sha2(_within(F.col("spans"), base), 256).alias("base_sha256"), _within(F.col("spans")).alias("spans")
     )
 
 
