@@ -34,7 +34,7 @@ class DuplicateKeyError(ValueError):
 
 
 def estimated_size_bytes(df: DataFrame) -> int:
-    """Optimizer size estimate of a DataFrame (an upper bound for file scans)."""
+    """Optimizer size estimate of a DataFrame (for file scans it starts from compressed sizes)."""
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     return int(str(stats.sizeInBytes()))
 

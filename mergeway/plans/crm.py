@@ -109,7 +109,9 @@ def crm_contacts_sync(
     if staged is None:
         return job.store.read("crm_contacts") or batch
     merged = merge_upsert(job.store.read("crm_contacts"), staged.drop("run_id", "expires_at"), ["id"], on_duplicate=None)
-    return job.store.write("crm_contacts", merged)
+    merged = job.store.write("crm_contacts", merged)
+    job.store.discard("crm_contacts__staging")
+    return merged
 
 
 def crm_contacts_full_load(spark: SparkSession, landing_root: str, clock: str = "2025-01-01 07:00:00") -> DataFrame:

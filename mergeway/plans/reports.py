@@ -49,24 +49,26 @@ def lead_to_order_match(spark: SparkSession, landing_root: str) -> DataFrame:
         normalize_phone("dien_thoai").alias("phone"), "ma_don_hang", _micros("ngay_gio").alias("_t")
     ).where(F.col("phone").isNotNull())
     ends = lines.groupBy("phone", "ma_don_hang").agg(F.max("_t").alias("_t"))
-    no_lead = [F.lit(None).cast("string").alias("sdt"), F.lit(None).cast("timestamp_ntz").alias("ngay_input")]
+    no_lead = F.lit(None).cast("string").alias("sdt")
     events = leads.select(
         "phone", _micros("ngay_input").alias("_t"), F.lit(1).alias("_lead"),
-        F.lit(None).cast("long").alias("_line_t"), F.lit(None).cast("int").alias("_end"), "sdt", "ngay_input",
+        F.lit(None).cast("long").alias("_line_t"), F.lit(None).cast("int").alias("_end"), "sdt",
     ).unionByName(lines.select(
-        "phone", "_t", F.lit(0).alias("_lead"), F.col("_t").alias("_line_t"), F.lit(None).cast("int").alias("_end"),
-        *no_lead,
+        "phone", "_t", F.lit(0).alias("_lead"), F.expr("_t div 1000000").alias("_line_t"),
+        F.lit(None).cast("int").alias("_end"), no_lead,
     )).unionByName(ends.select(
         "phone", "_t", F.lit(0).alias("_lead"), F.lit(None).cast("long").alias("_line_t"), F.lit(1).alias("_end"),
-        *no_lead,
+        no_lead,
     ))
     scanned = running_by_key(
         events, ["phone"], [F.col("_t").desc(), F.col("_lead").asc()],
         {"orders_after": ("count", "_end"), "_first": ("min", "_line_t")},
     )
-    first = F.timestamp_micros(F.col("_first").cast("long")).cast("timestamp_ntz")
+    # Times pass through pandas as integers, which hold any year; order times are whole seconds.
+    first = F.timestamp_seconds(F.col("_first").cast("long")).cast("timestamp_ntz")
+    asked = F.timestamp_micros("_t").cast("timestamp_ntz")
     return scanned.where(F.col("_lead") == 1).select(
-        "sdt", "ngay_input", F.col("orders_after").cast("long"), first.alias("first_order_at"),
+        "sdt", asked.alias("ngay_input"), F.col("orders_after").cast("long"), first.alias("first_order_at"),
         (F.col("orders_after") > 0).alias("converted"),
     )
 

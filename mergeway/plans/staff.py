@@ -52,7 +52,9 @@ def staff_employees_sync(
         return job.store.read("staff_employees") or batch
     merged = merge_upsert(job.store.read("staff_employees"), staged.drop("run_id", "expires_at"), ["EmployeeCode"],
                           on_duplicate=None)
-    return job.store.write("staff_employees", merged)
+    merged = job.store.write("staff_employees", merged)
+    job.store.discard("staff_employees__staging")
+    return merged
 
 
 def typed_checkins(raw: DataFrame) -> DataFrame:

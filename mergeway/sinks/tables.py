@@ -4,7 +4,8 @@ Overwriting a Parquet path that the same job reads deletes its own input,
 so every merge result is written to a new version folder and readers take
 the newest committed one (a folder with Spark's ``_SUCCESS`` marker). One
 writer per table is assumed. Writing a version also cuts the lineage: the
-next run starts from files, not from the plan of every earlier run.
+next run starts from files, not from the plan of every earlier run. A store
+can remove versions again, but only those that it wrote itself.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: dict[str, list[int]] = {}
 
     # Hadoop file system access through the JVM gateway.
     def _fs_path(self, path: str):
@@ -66,8 +68,20 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._own.setdefault(name, []).append(version)
         return self.spark.read.parquet(path)
 
+    def discard(self, name: str, keep: int = 0) -> None:
+        """Remove the versions of a table that this store wrote, but for the last ``keep``.
+
+        DataFrames that read a removed version can't be used any more.
+        """
+        own = self._own.get(name, [])
+        for version in own[: len(own) - keep]:
+            fs, p = self._fs_path(self.path(name, version))
+            fs.delete(p, True)
+        self._own[name] = own[len(own) - keep :] if keep else []
+
 
 def stage_run(
     store: TableStore,
@@ -80,7 +94,7 @@ def stage_run(
     """Stage a batch under a sanitised run id with an expiry stamp.
 
     Returns the staged rows, or None when nothing was staged (the caller
-    skips the load). Readers select by ``run_id`` and ignore expired rows.
+    skips the load). Once they are merged, ``store.discard`` clears them.
     """
     clean = re.sub(r"[^0-9A-Za-z_]", "_", run_id)
     if batch.isEmpty():

@@ -40,6 +40,7 @@ def upsert_batch(
     if stored is not None and arrival not in stored.columns:
         stored = stored.withColumn(arrival, F.lit(None).cast(newest.schema[arrival].dataType))
     store.write(table, merge_upsert(stored, newest, keys, only_if_newer=arrival, on_duplicate=None))
+    store.discard(table, keep=2)  # the version before stays for readers that began with it
 
 
 def run_stream_upsert(

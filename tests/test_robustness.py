@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mergeway.functions.times import serial_to_timestamp
 from mergeway.operators.links import exclude_ids
 from mergeway.operators.reshape import normalize_columns
+from mergeway.plans.reports import lead_to_order_match
 from mergeway.session import new_work_dir
 from mergeway.sinks.jsonl import write_jsonl_by_path
 from mergeway.sinks.remote import post_record_batches
@@ -78,3 +79,30 @@ def test_receipts_read_twice_post_once(spark, tmp_path):
 
 def test_columns_are_renamed_to_identifiers(spark):
     assert normalize_columns(spark.createDataFrame([(1, 2)], "`Mã đơn` int, `A/B (*)` int")).columns == ["ma_don", "a_b_"]
+
+
+def test_a_store_removes_only_versions_it_wrote(spark):
+    root = new_work_dir(spark, "t")
+    TableStore(spark, root).write("t", spark.range(1))
+    store = TableStore(spark, root)
+    for n in (2, 3, 4):
+        store.write("t", spark.range(n))
+    store.discard("t", keep=1)
+    assert [store.read("t", v).count() for v in (1, 4)] == [1, 4]
+    assert store.latest_version("t") == 4
+    store.discard("t")
+    assert store.read("t").count() == 1
+
+
+def test_leads_of_any_year_are_matched(spark, tmp_path):
+    # Made-up sheets: a lead far in the future and one before the same phone's only order.
+    def grid(file, tab, first, rows):
+        return [(file, tab, first + i, cells, dt.datetime(2024, 6, 1)) for i, cells in enumerate(rows)]
+
+    leads = [["1", "1/6/3024", "", "A", "0912345678"], ["2", "1/6/2024", "", "B", "912345678"]]
+    orders = [["Mã đơn hàng", "Mã DV/SP", "Điện thoại", "Ngày giờ"], ["D1", "S1", "0912345678", "2/6/2024 8:30:00"]]
+    rows = grid("sheets/leads_1", "2024", 4, leads) + grid("order/a.xlsx", "Sheet1", 1, orders)
+    schema = "file string, tab string, row_no int, cells array<string>, modified_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    found = {r.ngay_input.year: (r.orders_after, r.first_order_at) for r in lead_to_order_match(spark, str(tmp_path)).collect()}
+    assert found == {3024: (0, None), 2024: (1, dt.datetime(2024, 6, 2, 8, 30))}

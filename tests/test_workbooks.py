@@ -1,12 +1,18 @@
 """Workbooks: written, read back as grid rows, and loaded like uploads."""
 
+import datetime as dt
+import io
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import functions as F
 
 from mergeway.plans.uploads import UPLOADS, clean_upload_rows, fold_files
+from mergeway.session import new_work_dir
+from mergeway.sinks.tables import TableStore
 from mergeway.sources.workbooks import first_sheet_rows, scan_workbooks, workbook_bytes
+from mergeway.streaming.uploads import run_workbook_stream
 
 
 def test_round_trip_keeps_gaps_and_text(spark):
@@ -31,3 +37,45 @@ def test_scan_and_load_uploaded_workbooks(spark):
     spec = UPLOADS["customer"]
     out = fold_files(clean_upload_rows(grid.where(F.col("file").startswith(spec.prefix)), spec), spec)
     assert [(r.ma_khach_hang, r.ho_ten, r.so_dien_thoai) for r in out.collect()] == [("KH1", "An 2", "0912")]
+
+
+def dated_workbook(header: list[str], row: list[str], date_column: str, serial: float) -> bytes:
+    """A made-up workbook whose ``date_column`` of row 2 is a number shown as a date."""
+    plain, made = zipfile.ZipFile(io.BytesIO(workbook_bytes("Sheet1", [header, row]))), io.BytesIO()
+    with zipfile.ZipFile(made, "w") as z:
+        for name in plain.namelist():
+            data = plain.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                data = data.replace("</row></sheetData>", f'<c r="{date_column}2" s="1"><v>{serial}</v></c></row></sheetData>')
+            z.writestr(name, data)
+        z.writestr(
+            "xl/styles.xml",
+            '<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+            '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/></numFmts>'
+            '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/></cellXfs></styleSheet>',
+        )
+    return made.getvalue()
+
+
+def test_stream_loads_good_and_dated_workbooks_and_reports_broken_ones(spark, tmp_path):
+    header = ["Mã thanh toán", "Mã đơn hàng", "Ngày giờ"]
+    files = {
+        "revenue/text.xlsx": workbook_bytes("Sheet1", [header, ["T1", "D1", "1/6/2024 8:30:00"]]),
+        "revenue/dated.xlsx": dated_workbook(header, ["T2", "D2"], "C", 45444.5),
+        "revenue/broken.xlsx": b"made up for this test: not a zip archive",
+        "elsewhere/broken.xlsx": b"",
+    }
+    for name, data in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    store = TableStore(spark, new_work_dir(spark, "uploads"))
+    report = run_workbook_stream(spark, str(tmp_path), store)
+    assert {(r.file, r.data_rows, r.kept_rows, r.status) for r in report.collect()} == {
+        ("revenue/text.xlsx", 1, 1, "loaded"),
+        ("revenue/dated.xlsx", 1, 1, "loaded"),
+        ("revenue/broken.xlsx", 0, 0, "failed"),
+    }
+    assert {(r.ma_thanh_toan, r.ngay_gio) for r in store.read("upload_revenue").collect()} == {
+        ("T1", dt.datetime(2024, 6, 1, 8, 30)),
+        ("T2", dt.datetime(2024, 6, 1, 12)),
+    }
