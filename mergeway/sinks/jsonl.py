@@ -5,8 +5,8 @@ Rows sharing a landed path become one UTF-8 JSON-lines file at
 the same name, so rows are never doubled.
 
 Rows are range-partitioned by path and sorted inside each partition, so
-every task streams through its paths in order and writes each file in one
-go; no path is split across tasks and no group is gathered in memory.
+every task streams through its paths in order and appends each Arrow batch
+to the open file; no path is split across tasks and no file is held in memory.
 Files are written from the executors through :mod:`pyarrow.fs`, which
 reaches local, HDFS and object-store paths alike.
 """
@@ -14,6 +14,7 @@ reaches local, HDFS and object-store paths alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,12 +29,13 @@ _JSON = {
 _MANIFEST = pa.schema([("_path", pa.string()), ("_tag", pa.string()), ("lines", pa.int64())])
 
 
-def _filesystem(target: str):
+def _create(target: str) -> pa.NativeFile:
+    """A new file at ``target``, which may be a URI, in a folder made if need be."""
     from pyarrow import fs as pafs
 
-    if "://" in target:
-        return pafs.FileSystem.from_uri(target)
-    return pafs.LocalFileSystem(), target
+    fs, inner = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+    fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    return fs.open_output_stream(inner)
 
 
 def write_jsonl_by_path(
@@ -45,9 +47,10 @@ def write_jsonl_by_path(
     The result has ``path_col``, ``lines`` and, when given, the first
     ``tag_col`` value of the group. Lines follow ``line_no`` when the
     table has it; ``omit`` names helper columns left out of the lines.
+    Rows without a path belong to no file and are not written.
     """
     order_col = "line_no" if "line_no" in df.columns else None
-    payload = df.select(
+    payload = df.where(F.col(path_col).isNotNull()).select(
         F.col(path_col).alias("_path"),
         (F.col(tag_col) if tag_col else F.lit(None).cast("string")).alias("_tag"),
         (F.col(order_col) if order_col else F.lit(0)).cast("long").alias("_order"),
@@ -58,33 +61,21 @@ def write_jsonl_by_path(
     base = root.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, tag, lines, made = None, None, [], set()
-        out_paths, out_tags, out_counts = [], [], []
-
-        def flush():
-            target = f"{base}/{current}"
-            fs, inner = _filesystem(target)
-            parent = inner.rsplit("/", 1)[0]
-            if parent not in made:
-                fs.create_dir(parent, recursive=True)
-                made.add(parent)
-            with fs.open_output_stream(inner) as out:
-                out.write(("\n".join(lines) + "\n").encode("utf-8"))
-            out_paths.append(current)
-            out_tags.append(tag)
-            out_counts.append(len(lines))
-
-        for rb in batches:
-            cols = rb.to_pydict()
-            for p, t, line in zip(cols["_path"], cols["_tag"], cols["_line"]):
-                if p != current:
-                    if current is not None:
-                        flush()
-                    current, tag, lines = p, t, []
-                lines.append(line)
-        if current is not None:
-            flush()
-        yield pa.RecordBatch.from_pydict({"_path": out_paths, "_tag": out_tags, "lines": out_counts}, schema=_MANIFEST)
+        files, out = [], None
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("_path", "_tag", "_line")))
+            for path, group in groupby(rows, key=lambda row: row[0]):
+                group = list(group)
+                if not files or files[-1]["_path"] != path:
+                    if out is not None:
+                        out.close()
+                    out = _create(f"{base}/{path}")
+                    files.append({"_path": path, "_tag": group[0][1], "lines": 0})
+                out.write("".join(f"{line}\n" for _, _, line in group).encode("utf-8"))
+                files[-1]["lines"] += len(group)
+        if out is not None:
+            out.close()
+        yield pa.RecordBatch.from_pylist(files, schema=_MANIFEST)
 
     written = ordered.mapInArrow(write, "_path string, _tag string, lines long")
     out = written.withColumnRenamed("_path", path_col)
