@@ -81,11 +81,8 @@ def _micros(c: str):
 def payment_order_balance(spark: SparkSession, landing_root: str) -> DataFrame:
     """What each uploaded order is worth against what has been paid for it."""
     job = Job.start(spark, landing_root, "payment_order_balance")
-    orders = upload_table(job, "order").where(F.col("ma_dv_sp") != "total").groupBy("ma_don_hang").agg(
-        F.sum("thanh_tien_dv_sp").alias("order_amount")
-    )
-    orders_all = upload_table(job, "order").select("ma_don_hang").distinct()
-    orders = orders_all.join(orders, "ma_don_hang", "left")
+    item_amount = F.when(F.col("ma_dv_sp") != "total", F.col("thanh_tien_dv_sp"))
+    orders = upload_table(job, "order").groupBy("ma_don_hang").agg(F.sum(item_amount).alias("order_amount"))
     paid = upload_table(job, "revenue").groupBy("ma_don_hang").agg(F.sum("so_tien_thanh_toan").alias("paid"))
     j = orders.join(paid, "ma_don_hang", "full_outer").where(F.col("ma_don_hang").isNotNull())
     oa = F.coalesce("order_amount", F.lit(0)).cast("decimal(38,4)")
