@@ -139,16 +139,6 @@ def lookback_window(as_of_local, delta: int, step: int = 1) -> tuple[Column, Col
     return start, end
 
 
-def format_iso_z(ts) -> Column:
-    """ISO text with six fraction digits and ``Z``."""
-    return F.date_format(_c(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
-def format_day_first(ts) -> Column:
-    """Day-first text ``dd/MM/yyyy HH:mm:ss``."""
-    return F.date_format(_c(ts), "dd/MM/yyyy HH:mm:ss")
-
-
 def format_hour_path(ts) -> Column:
     """Landing path fragment ``yyyy/MM/dd/HH``."""
     return F.date_format(_c(ts), "yyyy/MM/dd/HH")

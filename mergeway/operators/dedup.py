@@ -97,11 +97,6 @@ def latest_per_key(
     return df.groupBy(*keys).agg(best).select("_best.*")
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], position: str = "row_no") -> DataFrame:
-    """Keep the first row per key in file order (smallest ``position``)."""
-    return latest_per_key(df, keys, [(position, "asc")])
-
-
 def repeated_keys(df: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Keys that occur more than once (null keys ignored unless ``null_safe``)."""
     src = df
@@ -109,13 +104,3 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], null_safe: bool = True) ->
         for k in keys:
             src = src.where(F.col(k).isNotNull())
     return src.groupBy(*keys).count().where(F.col("count") > 1)
-
-
-def batch_stats(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row counts of a batch, overall or per group (for skip decisions)."""
-    return df.groupBy(*by).count() if by else df.agg(F.count(F.lit(1)).alias("count"))
-
-
-def is_empty(df: DataFrame) -> bool:
-    """True when the batch has no rows; reads at most one row."""
-    return df.isEmpty()

@@ -179,23 +179,6 @@ def merge_upsert(
     return current.unionByName(new_rows)
 
 
-def merge_latest(
-    target: DataFrame | None,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[OrderTerm],
-    **kwargs,
-) -> DataFrame:
-    """Keep the latest batch row per key under ``order``, then upsert it.
-
-    The batch is never compared with the target's version unless
-    ``only_if_newer`` is given: an older batch overwrites newer data.
-    """
-    latest = latest_per_key(batch, keys, order)
-    kwargs.setdefault("on_duplicate", None)
-    return merge_upsert(target, latest, keys, **kwargs)
-
-
 def merge_selective(
     target: DataFrame | None,
     batch: DataFrame,
@@ -208,11 +191,6 @@ def merge_selective(
     return merge_upsert(target, batch, keys, update_cols=update_cols, insert_values=insert_values, **kwargs)
 
 
-def create_or_merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], **kwargs) -> DataFrame:
-    """Create the table from the batch when it does not exist, else merge."""
-    return merge_upsert(target, batch, keys, **kwargs)
-
-
 def label_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str], action_col: str = "action") -> DataFrame:
     """Full outer view of a merge: each key labelled inserted, updated or kept.
 

@@ -1,4 +1,4 @@
-"""Projection and reshaping: rename, select, flatten, unpack, stamp, unions."""
+"""Projection and reshaping: select, flatten, unpack, normalise headers, conform types."""
 
 from __future__ import annotations
 
@@ -15,23 +15,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep and rename the mapped columns in map order; a missing one is an error."""
-    missing = [c for c in mapping if c not in df.columns]
-    if missing:
-        raise KeyError(f"columns not found: {missing}")
-    return df.select(*[quoted(src).alias(dst) for src, dst in mapping.items()])
-
-
 def select_available(df: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Keep those expected columns that exist, in expected order."""
     return df.select(*[quoted(c) for c in expected if c in df.columns])
 
 
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def unpack_properties(df: DataFrame, bag: str, mapping: Mapping[str, str]) -> DataFrame:
     """Property-bag keys to columns (``key -> column``); a missing key gives null."""
     return df.withColumns({dst: F.try_element_at(F.col(bag), F.lit(src)) for src, dst in mapping.items()})
@@ -64,31 +52,6 @@ def explode_flatten(
     )
 
 
-def stamp_metadata(df: DataFrame, constants: Mapping[str, object] | None = None, clock=None, clock_col: str = "ingested_at") -> DataFrame:
-    """Add account constants and one run clock (local wall clock, whole seconds)."""
-    cols: dict[str, Column] = {}
-    for k, v in (constants or {}).items():
-        cols[k] = v if isinstance(v, Column) else F.lit(v)
-    if clock is not None:
-        cols[clock_col] = F.lit(clock).cast("timestamp_ntz") if not isinstance(clock, Column) else clock
-    return df.withColumns(cols) if cols else df
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Bag union aligned by column name, nulls for missing columns."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def union_tagged(first: Column, second: Column, labels: tuple[str, str], tag: str = "status") -> Column:
-    """Two struct lists stacked with a label each; a null list counts as empty."""
-    def tagged(arr: Column, label: str) -> Column:
-        return F.transform(F.coalesce(arr, F.array()), lambda e: F.struct(F.lit(label).alias(tag), e.alias("item")))
-    return F.concat(tagged(first, labels[0]), tagged(second, labels[1]))
-
-
 # Header normalisation ------------------------------------------------------
 
 def _accent_table() -> tuple[str, str]:

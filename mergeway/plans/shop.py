@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mergeway.functions.times import strip_utc_offset
 from mergeway.functions.values import empty_to_null, fallback_if_falsy
 from mergeway.operators.dedup import latest_per_key
+from mergeway.operators.links import pending_keys
 from mergeway.operators.merge import DuplicateKeyError, label_actions, merge_upsert
 from mergeway.operators.reshape import explode_flatten
 from mergeway.plans.common import Job, parse_day, utc_instant
@@ -176,7 +177,7 @@ def pending_detail_keys(spark: SparkSession, landing_root: str) -> DataFrame:
     job = Job.start(spark, landing_root, "pending_detail_keys")
     seen = job.table("shop_invoices").select("InvoiceId")
     done = job.table("shop_invoice_details").select("InvoiceId")
-    return seen.distinct().join(done, "InvoiceId", "left_anti")
+    return pending_keys(seen, done, ["InvoiceId"])
 
 
 # Inventory ----------------------------------------------------------------

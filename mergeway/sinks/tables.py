@@ -110,8 +110,3 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
         return False
     df.write.mode("append").format(fmt).save(path)
     return True
-
-
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace (or empty, with an empty batch) a staging table at ``path``."""
-    df.write.mode("overwrite").format(fmt).save(path)

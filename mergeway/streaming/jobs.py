@@ -6,7 +6,6 @@ import datetime as dt
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mergeway.plans import chat, shop
 from mergeway.plans.common import ntz
@@ -47,8 +46,3 @@ def chat_messages_stream(
     table = run_stream_upsert(spark, landing_dir, schema, store, "chat_messages", ["id"], "fetched_at", build,
                               max_files_per_trigger, before_batch)
     return table.select(*chat.MESSAGE_COLUMNS)
-
-
-def hour_slices(df: DataFrame, ts: str) -> DataFrame:
-    """Tag rows with their fetch hour: a natural landing-file boundary."""
-    return df.withColumn("_slice", F.date_format(F.col(ts), "yyyyMMddHH"))
