@@ -1,108 +1,165 @@
-"""Repeated passages, removed line by line with winnowing.
-
-Lines are hashed. A window is the smallest run of lines that holds ``min_words`` words; the
-smallest line hash of each window is its fingerprint. Any passage of at least ``min_words``
-words that occurs twice holds a whole window, so both copies are sure to select the same
-fingerprint. Around each shared fingerprint, matches are extended both ways: the windows that
-begin at a line and those that end at it are compared by content with their first
-occurrence. Together they cover exactly the lines of the repeated passages. The first
-occurrence stays, later ones go.
-
-A fingerprint is only ever joined with the first place of its window, never with all
-others, so a passage in a third of the corpus costs one row for each copy.
+"""Repeated passages, found word by word with winnowing and cut out of the text.
+
+Every word is hashed. In each run of ``min_words`` words, the smallest of the first hashes marks a place;
+the words from there on are its fingerprint. Any passage of at least ``min_words`` words that occurs twice,
+wherever it begins and ends, therefore marks the same fingerprint in both copies.
+
+Around each shared fingerprint the match is extended both ways: every run of ``min_words`` words that
+holds it is joined with the first occurrence of the same words. Together these runs cover exactly the
+words of the repeated passages. The first occurrence stays, later ones go.
+
+A run is only ever joined with its first occurrence, never with all others, so a passage in a third of
+the corpus costs one row for each word of each copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergeway.llm.tables import settle
+from mergeway.llm.tables import let, settle
 
 DOC = ["doc_id", "text_key"]
-WORD = r"[^\x20\x09-\x0D]+"
+BLANKS, BLANK = " \t\n\x0b\x0c\r", r"[\x20\x09-\x0D]"
+#: The upper bits of a packed word are its hash, the lower 31 its place.
+HASH_BITS = 0x7FFFFFFF80000000
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with words: its place, hash and the words before and up to its end."""
-    lines = docs.select(*DOC, F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(
-        *DOC,
-        "pos",
-        F.xxhash64(F.trim("line")).alias("hash"),
-        F.regexp_count("line", F.lit(WORD)).cast("long").alias("words"),
-    )
-    upto = Window.partitionBy(*DOC).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.where("words > 0")
-        .repartition(*DOC)
-        .dropDuplicates([*DOC, "pos"])
-        .withColumn("end", F.sum("words").over(upto))
-        .withColumn("begin", F.col("end") - F.col("words"))
-    )
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), f"{BLANK}+"), lambda word: F.xxhash64(word))
 
 
-def _window(frame) -> Column:
-    least = F.min(F.struct("hash", (-F.col("pos")).alias("back"))).over(frame)
-    return F.struct(
-        least["hash"].alias("fingerprint"),
-        (-least["back"]).alias("at"),
-        F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-        F.min("pos").over(frame).alias("first"),
-        F.max("pos").over(frame).alias("last"),
-        (F.max("end").over(frame) - F.min("begin").over(frame)).alias("words"),
-    )
+def _spread(min_words: int) -> int:
+    """Of how many neighbouring places one is marked: a power of two, about two thirds of ``min_words``."""
+    return 1 << (max(2 * min_words // 3, 1).bit_length() - 1)
+
+
+def _least_of_each(values: Column, size: int) -> Column:
+    """The least of every ``size`` neighbours, a power of two, by doubling."""
+
+    def doubled(step: int):
+        def least(v: Column) -> Column:
+            ahead, behind = F.slice(v, 1, F.greatest(F.size(v) - step, F.lit(0))), F.slice(v, step + 1, F.size(v))
+            return F.zip_with(ahead, behind, lambda a, b: F.least(a, b))
 
+        return least
 
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """For each line, the smallest windows that begin and that end with it."""
-    ahead = Window.partitionBy(*DOC).orderBy("begin").rangeBetween(0, min_words - 1)
-    behind = Window.partitionBy(*DOC).orderBy("end").rangeBetween(1 - min_words, 0)
-    return (
-        lines.select(*DOC, _window(ahead).alias("ahead"), _window(behind).alias("behind"))
-        .select(*DOC, F.explode(F.array_distinct(F.array("ahead", "behind"))).alias("w"))
-        .select(*DOC, "w.*")
-        .where(F.col("words") >= min_words)
+    step = 1
+    while step < size:
+        values = let(values, doubled(step))
+        step *= 2
+    return values
+
+
+def _marks(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, text_key, at, fingerprint``: the marked places of each text of ``min_words`` words or more."""
+    spread = _spread(min_words)
+    length = min_words - spread + 1
+
+    def marked(hashes: Column) -> Column:
+        whole = F.slice(hashes, 1, F.greatest(F.size(hashes) - length + 1, F.lit(0)))
+        packed = F.transform(whole, lambda h, i: h.bitwiseAND(F.lit(HASH_BITS)).bitwiseOR(i.cast("long")))
+        least = F.when(F.size(hashes) >= min_words, F.array_distinct(_least_of_each(packed, spread)))
+        places = F.transform(least, lambda p: p.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+        return F.transform(places, lambda p: F.struct(p.alias("at"), F.xxhash64(F.slice(hashes, p + 1, length)).alias("fingerprint")))
+
+    return docs.select(*DOC, F.explode(let(_word_hashes(F.col("text")), marked)).alias("mark")).select(*DOC, "mark.*")
+
+
+def _runs_around(docs: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, text_key, start, content``: every run of ``min_words`` words that holds one of ``marks``."""
+    spread = _spread(min_words)
+    places = marks.groupBy(*DOC).agg(F.collect_set("at").alias("places")).select(
+        F.col("doc_id").alias("mark_doc"), F.col("text_key").alias("mark_key"), "places"
+    )
+    texts = docs.join(
+        places.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("mark_doc")) & (F.col("text_key") == F.col("mark_key"))
     )
 
+    def runs(hashes: Column) -> Column:
+        around = F.transform(
+            "places", lambda p: F.sequence(F.greatest(p - spread + 1, F.lit(0)), F.least(p, F.size(hashes) - min_words))
+        )
+        return F.transform(
+            F.array_distinct(F.flatten(around)),
+            lambda s: F.struct(s.alias("start"), F.xxhash64(F.slice(hashes, s + 1, min_words)).alias("content")),
+        )
+
+    return texts.select(*DOC, F.explode(let(_word_hashes(F.col("text")), runs)).alias("run")).select(*DOC, "run.*")
+
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, text_key, first, last``: disjoint runs of lines that an earlier place already holds."""
-    windows = settle(_windows(_lines(docs), min_words), "line-windows")
+    """``doc_id, text_key, runs``: for each text, the disjoint runs of words, ``first`` to ``last``, that an earlier place holds."""
+    marks = settle(_marks(docs, min_words), "word-marks")
     place = F.xxhash64(*DOC, "at")
-    shared = (
-        windows.groupBy("fingerprint")
+    # Written once, so that the join can split a fingerprint with very many places.
+    shared = settle(
+        marks.groupBy("fingerprint")
         .agg(F.min(place).alias("one"), F.max(place).alias("other"))
         .where("one != other")
-        .select("fingerprint")
+        .select("fingerprint"),
+        "shared-marks",
     )
-    matches = windows.join(shared, "fingerprint", "left_semi")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first", "last")
-    # Written once, so that the join can split a passage with very many copies.
-    origin = settle(matches.groupBy("fingerprint", "content").agg(F.min(order).alias("origin")), "window-origins")
+    runs = settle(_runs_around(docs, marks.join(shared, "fingerprint", "left_semi"), min_words), "word-runs")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start")
+    # Written for the same reason: a passage may have very many copies.
+    origin = runs.groupBy("content").agg(F.min(order).alias("origin"), F.max(order).alias("last"))
+    origin = settle(origin.where("origin != last").select("content", "origin"), "run-origins")
     same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
-    later = matches.join(origin, ["fingerprint", "content"]).where(~same | (F.col("first") > F.col("origin.last")))
-    by_start = Window.partitionBy(*DOC).orderBy("first", "last")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        later.select(*DOC, "first", "last")
-        .withColumn("reach", F.max("last").over(before))
-        .withColumn("new", F.coalesce(F.col("first") > F.col("reach") + 1, F.lit(True)).cast("int"))
-        .withColumn("run", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*DOC, "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("run")
-    )
+    later = runs.join(origin, "content").where(~same | (F.col("start") >= F.col("origin.start") + min_words))
+
+    def joined(starts: Column) -> Column:
+        first = F.filter(starts, lambda s, i: (i == 0) | (s > F.get(starts, i - 1) + min_words))
+        last = F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > s + min_words))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), (b + min_words - 1).alias("last")))
+
+    starts = later.groupBy(*DOC).agg(F.collect_set("start").alias("starts"))
+    return starts.select(*DOC, let(F.sort_array("starts"), joined).alias("runs"))
+
+
+def _without(text: Column, runs: Column) -> Column:
+    """``text`` without ``runs`` of its words, and the number of ``lines`` that these reach into.
+
+    Where a cut leaves words on both sides, a line break on either side of it stays.
+    """
+
+    def blanks(piece: Column) -> Column:
+        return F.regexp_extract(piece, f"^{BLANK}*", 0)
+
+    def part(pieces: Column, first: Column, stop: Column) -> Column:
+        return F.array_join(F.slice(pieces, first + 1, stop - first), "")
+
+    def after(pieces: Column, run: Column, i: Column) -> Column:
+        """What stays between a run and the next one."""
+        stop = F.coalesce(F.get(runs, i + 1)["first"], F.size(pieces))
+
+        def closed(rest: Column) -> Column:
+            body, before = F.ltrim(rest, F.lit(BLANKS)), blanks(F.get(pieces, run["first"]))
+            broken = before.contains("\n") & ~blanks(rest).contains("\n") & (body != "")
+            return F.when(run["first"] == 0, body).when(broken, F.concat(before, body)).otherwise(rest)
+
+        return let(part(pieces, run["last"] + 1, stop), closed)
+
+    def kept(pieces: Column) -> Column:
+        head = part(pieces, F.lit(0), F.get(runs, F.lit(0))["first"])
+        gone = F.transform(runs, lambda r: F.ltrim(part(pieces, r["first"], r["last"] + 1), F.lit(BLANKS)))
+        lines = F.aggregate(gone, F.lit(0), lambda n, g: n + F.regexp_count(g, F.lit("\n")) + 1)
+        tail = F.array_join(F.transform(runs, lambda r, i: after(pieces, r, i)), "")
+        return F.struct(F.concat(head, tail).alias("text"), lines.alias("lines"))
+
+    # Each piece is a word with the blanks before it; blanks at the end are a piece of their own.
+    return let(F.regexp_extract_all(text, F.lit(f"{BLANK}*[^\\x20\\x09-\\x0D]+|{BLANK}+"), F.lit(0)), kept)
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``, and ``removed_lines``.
 
-    All other columns stay as they are. Passages are whole lines with ``min_words`` words or
-    more together; shorter repeats, such as a licence line, stay. "Earlier" means a smaller
-    ``doc_id`` (null last), then a smaller line number. Lines are compared without the blanks
-    around them. Every distinct line stays at its first place. Null and empty texts stay;
-    a text whose every line is a repeat becomes empty. Rows that repeat both id and text
-    count as one document and share its outcome.
+    All other columns stay as they are. Passages are ``min_words`` words or more in a row, which may begin and
+    end within a line; shorter repeats, such as a licence line, stay. "Earlier" means a smaller
+    ``doc_id`` (null last), then an earlier word. Blanks and line breaks between words don't
+    count. Every repeated word stays at its first place. ``removed_lines`` counts the lines that each cut
+    reaches into. Null and empty texts stay; a text whose every word is a repeat becomes empty. Rows that
+    repeat both id and text count as one document and share its outcome.
     """
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
@@ -110,30 +167,15 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"),
     )
     keyed = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
-    runs = (
-        repeated_runs(keyed, min_words)
-        .groupBy(*DOC)
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
-        .select(F.col("doc_id").alias("run_doc"), F.col("text_key").alias("run_key"), "runs")
-    )
-    lines, cut = F.split("row.text", "\n"), F.col("runs")
-    kept = F.transform(
-        F.sequence(F.lit(0), F.size(cut)),
-        lambda i: F.struct(
-            F.when(i == 0, 0).otherwise(F.get(cut, i - 1)["last"] + 1).alias("start"),
-            F.when(i == F.size(cut), F.size(lines)).otherwise(F.get(cut, i)["first"]).alias("stop"),
-        ),
-    )
-    text = F.array_join(F.flatten(F.transform(kept, lambda k: F.slice(lines, k["start"] + 1, k["stop"] - k["start"]))), "\n")
-    removed = F.aggregate(cut, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    runs = repeated_runs(keyed, min_words).select(F.col("doc_id").alias("run_doc"), F.col("text_key").alias("run_key"), "runs")
     joined = rows.join(
         runs.hint("shuffle_hash"),
         F.col("doc_id").eqNullSafe(F.col("run_doc")) & (F.col("text_key") == F.col("run_key")),
         "left",
-    )
+    ).withColumn("cut", F.when(F.col("runs").isNotNull(), _without(F.col("row.text"), F.col("runs"))))
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("text", "removed_lines")]
     return joined.select(
         *others,
-        F.when(cut.isNull(), F.col("row.text")).otherwise(text).alias("text"),
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"),
+        F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.col("cut.text")).alias("text"),
+        F.coalesce("cut.lines", F.lit(0)).alias("removed_lines"),
     )

@@ -62,6 +62,33 @@ def test_repeated_lines(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_repeated_passages_within_lines(spark):
+    """Equals a plain search over all runs of 50 words, wherever a passage begins and ends."""
+    passage, short = words(40, 55), words(41, 49)
+    rows = [
+        (1, f"{words(42, 20)} {short}", "a"),
+        (2, f"{words(43, 30)} {passage} {words(44, 7)}", "a"),
+        (3, f"own words\n{words(45, 9)} {passage} end\nlast", "a"),
+        (4, f"{words(46, 9)} {short} {words(47, 9)}", "a"),
+        (5, " ".join(passage.split()[3:]) + f" tail {passage}", "a"),
+        (6, f"up\n{passage} down", "a"),
+        (7, " ".join(["la"] * 170), "a"),
+    ] + [(10 + i, " ".join(words(50 + (i * k) % 7, 30 + i) for k in range(1, 5)), "a") for i in range(12)]
+    seen, expected = {}, {}
+    for d, text, _ in rows:
+        own = text.split()
+        gone = set()
+        for i in range(len(own) - 49):
+            first = seen.setdefault(tuple(own[i : i + 50]), (d, i))
+            if first[0] != d or i >= first[1] + 50:
+                gone.update(range(i, i + 50))
+        expected[d] = [w for i, w in enumerate(own) if i not in gone]
+    found = {r.doc_id: r for r in remove_repeated_lines(table(spark, rows)).collect()}
+    assert {d: r.text.split() for d, r in found.items()} == expected
+    assert found[3].text == f"own words\n{words(45, 9)} end\nlast" and found[3].removed_lines == 1
+    assert found[5].text == "tail" and found[6].text == "up\ndown" and found[4].text == rows[3][1]
+
+
 def near_rows():
     r, rows = random.Random(6), []
     for group in range(6):
