@@ -3,13 +3,15 @@
 Every vector goes to the list of its nearest centroid, and boundary vectors also to lists
 nearly as near. Centroids come from halving a sample again and again, so lists are of
 like length. They are few enough for memory, where a graph of near centroids leads each
-vector to its lists. A query reads the lists whose centroids are not much further than its nearest.
+vector to its lists. A query reads the lists whose centroids are not much further than its nearest,
+up to a share of all lists: where vectors have no clusters, neighbours lie spread over that share at any table size.
 Long lists are split into parts, and so are the queries that read them, so that no task
 meets more than a bounded block of either.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,14 +100,21 @@ class CentroidGraph:
         return np.take_along_axis(best, order, 1), np.sqrt(np.maximum(2 - 2 * near, 0))
 
 
-def _listed(graph: CentroidGraph, ratio: float, most: int, slack: float):
+    def rank(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``search``, for all centroids."""
+        near = vectors @ self.centroids.T
+        order = np.argsort(-near, axis=1, kind="stable")
+        return order, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, order, 1), 0))
+
+
+def _listed(search, ratio: float, most: int, slack: float):
     """Adds to each row the lists whose distance is at most ``ratio`` times the nearest one's, and ``slack``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1024):
                 some = batch.slice(first, 1024)
-                ids, far = graph.search(unit(matrix(some.column("embedding"))))
+                ids, far = search(unit(matrix(some.column("embedding"))))
                 chosen = far[:, :most] <= far[:, :1] * ratio + slack
                 lists = [row[ok].tolist() for row, ok in zip(ids[:, :most], chosen, strict=True)]
                 yield pa.record_batch([*some.columns, pa.array(lists, pa.list_(pa.int32()))], ["vec_id", "embedding", "lists"])
@@ -165,7 +174,8 @@ def nearest_neighbours(
     replicas: int = 4,
     boundary: float = 1.05,
     reach: float = 1.4,
-    most_read: int = 48,
+    share_read: float = 1 / 5,
+    least_read: int = 48,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` nearest ``vectors`` by cosine, its own id left out.
 
@@ -173,7 +183,8 @@ def nearest_neighbours(
     than most take no part. Ties go to the smaller id. Rows that repeat an id count as one vector
     at its best score. With fewer than ``k`` candidates all are returned. All vectors are indexed; at most about
     ``sample`` of them place the centroids. Up to ``replicas`` lists hold a vector whose distances to their
-    centroids lie within ``boundary``, and a query reads up to ``most_read`` lists within ``reach``.
+    centroids lie within ``boundary``. A query reads the lists within ``reach``, up to ``share_read`` of all lists or
+    ``least_read``, whichever is more.
     """
     vectors = settle(usable(vectors), "vectors")
     total = vectors.count()
@@ -188,10 +199,11 @@ def nearest_neighbours(
     graph = CentroidGraph.of(balanced_centroids(matrix(drawn.column("embedding")), lists))
 
     listed = "vec_id long, embedding array<double>, lists array<int>"
-    postings = settle(vectors.mapInArrow(_listed(graph, boundary, replicas, 1e-6), listed), "posting-lists")
+    postings = settle(vectors.mapInArrow(_listed(graph.search, boundary, replicas, 1e-6), listed), "posting-lists")
     width = len(drawn.column("embedding")[0])
     asked = usable(queries).where(F.size("embedding") == width)
-    asked = settle(asked.mapInArrow(_listed(graph, reach, most_read, 1e-6), listed), "list-queries")
+    most_read = max(least_read, math.ceil(share_read * len(graph.centroids)))
+    asked = settle(asked.mapInArrow(_listed(graph.rank, reach, most_read, 1e-6), listed), "list-queries")
 
     def lengths(of: DataFrame, part: int, name: str) -> DataFrame:
         return of.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / part).cast("int").alias(name))

@@ -49,3 +49,14 @@ def test_neighbours_against_brute_force(spark):
     few = vectors.where("vec_id < 3")
     assert nearest_neighbours(few, few).count() == 6
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_neighbours_without_clusters_over_many_lists(spark):
+    data = np.random.default_rng(4).normal(size=(16_000, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 400 = 0"), list_size=16).collect()
+    unit, hits = data / np.linalg.norm(data, axis=1, keepdims=True), 0
+    for q in range(0, 16_000, 400):
+        best = np.argsort(-(unit @ unit[q]))[1:6]
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(best.tolist()))
+    assert hits >= 0.9 * 5 * 40
