@@ -3,7 +3,8 @@
 A text is a vector of hashed letter n-grams, weighted by how rare each is among all learning
 documents and normalised. Every language has several centroids, since one language's texts
 differ in kind. The nearest centroid by cosine decides. A text is rejected when even that is
-less than a third as near as to any text that the language's centroids were made from.
+clearly further than from nearly all learning texts of its size. Nearness grows with the number of different
+n-grams, so sizes are compared by that, and beginnings of learning texts stand for short ones.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from mergeway.llm.textscan import LOWER, blocks
 WIDTH = 1 << 12
 SIZES = (2, 3, 4)
 ROWS = 256
+#: Characters of the beginnings that show how near short texts lie.
+STARTS = (8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192)
 #: Every ASCII character that is no letter counts as a blank.
 LETTERS = LOWER.copy()
 LETTERS[[c for c in range(128) if not chr(c).isalpha()]] = 0x20
@@ -51,9 +55,14 @@ def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
             yield counts.reshape(-1, WIDTH)
 
 
+def sizes(counts: np.ndarray) -> np.ndarray:
+    """A class for each text by its number of different n-grams, two for each doubling."""
+    return (2 * np.log2(np.maximum((counts > 0).sum(axis=1), 1))).astype(int)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids as rows of a matrix, the language of each, and how near its own texts lie."""
+    """Centroids as rows of a matrix, the language of each, and for each size how near its texts must lie at least."""
 
     rarity: np.ndarray
     centroids: np.ndarray
@@ -68,7 +77,7 @@ class LanguageModel:
         near = self.vectors(counts) @ self.centroids.T
         best = near.argmax(axis=1)
         score = near[np.arange(len(best)), best]
-        return [self.languages[i] for i in best], score.clip(0, 1), score < self.least[best]
+        return [self.languages[i] for i in best], score.clip(0, 1), score < self.least[best, sizes(counts)]
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +92,10 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _vectors(rarity: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LanguageModel(rarity, np.zeros((0, WIDTH)), [], np.zeros(0))
+        model = LanguageModel(rarity, np.zeros((0, WIDTH)), [], np.zeros((0, 0)))
         for batch in batches:
             rows = [v.astype(np.float32).tobytes() for c in gram_counts(batch.column("text")) for v in model.vectors(c)]
-            yield pa.record_batch([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "vector"])
+            yield pa.record_batch([batch.column("lang"), batch.column("start"), pa.array(rows, pa.binary())], ["lang", "start", "vector"])
 
     return run
 
@@ -101,6 +110,24 @@ def _clusters(vectors: np.ndarray, most: int) -> np.ndarray:
     return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
 
 
+def _least_nearness(rarity: np.ndarray, centroids: np.ndarray, starts: pa.Array) -> np.ndarray:
+    """For each size, seven tenths of the nearness that 98 of 100 beginnings of a language's texts reach."""
+    near, size = [], []
+    for n in STARTS:
+        pieces = pc.utf8_slice_codeunits(starts, 0, n)
+        for counts in gram_counts(pieces):
+            vectors = LanguageModel(rarity, centroids, [], np.zeros((0, 0))).vectors(counts)
+            near.append((vectors @ centroids.T).max(axis=1))
+            size.append(sizes(counts))
+    near, size = np.concatenate(near), np.concatenate(size)
+    least = np.zeros(2 * WIDTH.bit_length())
+    for k in range(1, len(least)):
+        own = near[size == k]
+        # Sizes with few texts take over the limit of the smaller ones.
+        least[k] = 0.7 * np.quantile(own, 0.02) if len(own) >= 20 else least[k - 1]
+    return least
+
+
 def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 2000) -> LanguageModel | None:
     """A model from all of ``docs`` with a ``lang`` and a text that has letters; None if there are none.
 
@@ -119,16 +146,17 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 2000) -> Lan
     share = max(sample // len(per_language), 1)
     chance = F.create_map(*[F.lit(x) for k, n in per_language.items() for x in (k, min(1.0, share / n))])
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.element_at(chance, F.col("lang")) * (1 << 30)
-    rows = known.where(drawn).select("lang", "text").mapInArrow(_vectors(rarity), "lang string, vector binary").toArrow()
+    rows = known.where(drawn).select("lang", "text", F.substring("text", 1, STARTS[-1]).alias("start"))
+    rows = rows.mapInArrow(_vectors(rarity), "lang string, start string, vector binary").toArrow()
     named = np.array(rows.column("lang").to_pylist(), object)
     centroids, languages, least = [], [], []
     for lang in sorted(set(named)):
-        own_rows = rows.column("vector").filter(pa.array(named == lang, pa.bool_()))
-        vectors = np.array([np.frombuffer(v.as_buffer(), np.float32) for v in own_rows])
+        own_rows = rows.filter(pa.array(named == lang, pa.bool_()))
+        vectors = np.array([np.frombuffer(v.as_buffer(), np.float32) for v in own_rows.column("vector")])
         found = _clusters(vectors, clusters)
         centroids.append(found)
         languages += [lang] * len(found)
-        least += [0.3 * (vectors @ found.T).max(axis=1).min()] * len(found)
+        least += [_least_nearness(rarity, found, own_rows.column("start").combine_chunks())] * len(found)
     return LanguageModel(rarity, np.concatenate(centroids).astype(np.float32), languages, np.array(least))
 
 

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mergeway.llm.exact_dedup import exact_duplicates
 from mergeway.llm.language import fit_languages, identify_languages
@@ -202,7 +203,14 @@ def test_languages(spark):
     model = fit_languages(docs.where("doc_id % 5 > 0"))
     assert identify_languages(docs.where("doc_id % 5 = 0"), model).where("lang_pred != lang OR lang_rejected").count() == 0
     odd = docs.sparkSession.createDataFrame([(1, None), (2, "12 !"), (3, "漢字仮名交じり文 " * 9)], "doc_id long, text string")
-    assert [(r.lang_pred, r.lang_rejected) for r in identify_languages(odd, model).collect()][:2] == [("und", True)] * 2
+    found = identify_languages(odd, model).collect()
+    assert [r.lang_pred for r in found][:2] == ["und"] * 2 and all(r.lang_rejected for r in found)
+    # Letters drawn at random for the test, in a script that no learning text is in.
+    strange = [(i, " ".join("".join(r.choices("αβγδεζηθικλμνξοπρστυφχψω", k=5)) for _ in range(n))) for i, n in enumerate([8, 20, 200, 2000])]
+    strange = docs.sparkSession.createDataFrame(strange, "doc_id long, text string")
+    assert identify_languages(strange, model).where("NOT lang_rejected").count() == 0
+    short = docs.where("doc_id % 5 = 0").withColumn("text", F.substring_index("text", " ", 3))
+    assert identify_languages(short, model).where("lang_rejected").count() == 0
     assert fit_languages(docs.limit(0)) is None and identify_languages(odd, None).count() == 3
 
 
