@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergeway.llm import archive, exact_dedup, language, line_dedup, mixing, near_dedup, neighbours, packing, pii, toxicity
+from mergeway.llm import archive, exact_dedup, filter_audit, language, line_dedup, mixing, near_dedup, neighbours, packing, pieces, pii, toxicity
 from mergeway.llm.tables import read_table, settle
 from mergeway.session import new_work_dir
 
@@ -118,3 +118,30 @@ def archived_pages(spark: SparkSession, root: str, date: str = "2024-06-01T00:00
         F.col("kind").alias("record_type"),
         "refers_to",
     )
+
+
+def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document with an end id, and the text that they decode to, as digests."""
+    model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), model_file)
+    return pieces.decode_texts(encoded.drop("text"), model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+#: Documents go if they are short, repeat few words, shout, or hold symbols of code and markup.
+DOCUMENT_FILTERS = {
+    "A": "words < 200",
+    "B": "100 * distinct_words < 50 * words",
+    "C": "100 * capitals > 2 * characters",
+    "D": "symbols > 0",
+}
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source in each of their 120 orders; E removes copies."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return filter_audit.filter_interactions(docs, labels, "source", DOCUMENT_FILTERS, "E")

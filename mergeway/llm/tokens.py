@@ -67,9 +67,11 @@ class BatchTokenizer:
         stops = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum((ends - starts)[:n]), "right")
         sizes = np.diff(stops, prepend=0)
         alone = [self._ids(data[a:b].tobytes()) for a, b in zip(starts[n:].tolist(), ends[n:].tolist(), strict=True)]
-        sizes = np.concatenate((sizes, np.array([len(x) for x in alone], np.int64)))
+        self._keep(hashes, np.concatenate((sizes, np.array([len(x) for x in alone], np.int64))), [ids, *alone])
+
+    def _keep(self, hashes: np.ndarray, sizes: np.ndarray, ids: list[np.ndarray]) -> None:
         begin = len(self.pool) + np.cumsum(sizes) - sizes
-        self.pool = np.concatenate((self.pool, ids, *alone))
+        self.pool = np.concatenate((self.pool, *ids))
         hashes = np.concatenate((self.hashes, hashes))
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -86,8 +88,8 @@ class BatchTokenizer:
         at[other] = np.minimum(np.searchsorted(self.hashes, hashes[other]), len(self.hashes) - 1)
         return at, self.hashes[at] == hashes
 
-    def encode(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a block of texts, and where each row's ids begin (one more entry ends the last)."""
+    def _pieces(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces that can be encoded alone begin, and for each whether it runs from white space to the end of a word."""
         # After ASCII, or a two-byte character that can't be white space, it is certain that a word has ended.
         ended = np.zeros(len(data) + 1, bool)
         ended[1:] = (data > 0x20) & (data < 0x7F)
@@ -96,6 +98,11 @@ class BatchTokenizer:
         cut = ended[:-1] & space
         cut[rows[:-1][np.diff(rows) > 0]] = True
         starts = np.flatnonzero(cut)
+        return starts, space[starts] & ended[np.append(starts[1:], len(data))[: len(starts)]]
+
+    def encode(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a block of texts, and where each row's ids begin (one more entry ends the last)."""
+        starts, plain = self._pieces(data, rows)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(rows), np.int64)
         ends = np.append(starts[1:], len(data))
@@ -106,8 +113,7 @@ class BatchTokenizer:
         if not known.all():
             new, first = np.unique(hashes[~known], return_index=True)
             first = np.flatnonzero(~known)[first]
-            a, b = starts[first], ends[first]
-            self._learn(new, data, a, b, space[a] & ended[b])
+            self._learn(new, data, starts[first], ends[first], plain[first])
             at, _ = self._find(hashes)
         sizes = self.size[at]
         upto = np.concatenate(([0], np.cumsum(sizes)))
