@@ -123,8 +123,8 @@ def archived_pages(spark: SparkSession, root: str, date: str = "2024-06-01T00:00
 def document_pieces(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document with an end id, and the text that they decode to, as digests."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), model_file)
-    return pieces.decode_texts(encoded.drop("text"), model_file).select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pieces.encode_texts(docs, model_file, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

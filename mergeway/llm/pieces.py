@@ -10,6 +10,7 @@ parts of a batch in one call.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -92,23 +93,42 @@ class PieceTokenizer(BatchTokenizer):
         yield from super().rows(pc.if_else(pc.equal(texts, ""), texts, begun))
 
 
-def encode_texts(docs: DataFrame, model_file: str, end: bool = True) -> DataFrame:
+@lru_cache(maxsize=1)
+def _tokenizer(model_file: str) -> PieceTokenizer:
+    """A worker's tokenizer, which keeps the parts it knows from task to task."""
+    return PieceTokenizer(model_file)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int = 1024) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time: ids take far more memory as Python objects than in Arrow."""
+    yield from (batch.slice(first, size) for batch in batches for first in range(0, batch.num_rows, size))
+
+
+def _decoded(library: SentencePieceProcessor, ids: list[list[int] | None]) -> pa.Array:
+    texts = iter(library.decode([row for row in ids if row is not None], num_threads=1))
+    return pa.array([None if row is None else next(texts) for row in ids], pa.string())
+
+
+def encode_texts(docs: DataFrame, model_file: str, end: bool = True, decode: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the pieces of the whole ``text``, and after them the end id if ``end``.
 
-    Null and empty texts have no pieces. Rows that repeat are encoded each. A column ``ids`` is replaced. Every
-    executor reads ``model_file``.
+    With ``decode`` the same pass adds ``decoded``, as ``decode_texts`` does. Null and empty texts have no pieces.
+    Rows that repeat are encoded each. Columns of these names are replaced. Every executor reads ``model_file``.
     """
-    rest = docs.drop("ids")
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())][: 1 + decode]
+    rest = docs.drop(*[field.name for field in added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(model_file)
+        tokenizer = _tokenizer(model_file)
         stop = np.array([tokenizer.library.eos_id()] if end else [], np.int32)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [np.concatenate((row.astype(np.int32), stop)) for row in tokenizer.rows(batch.column("text"))]
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([stop[:0], *ids]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "ids"])
+            found = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([stop[:0], *ids]))]
+            if decode:
+                found.append(_decoded(tokenizer.library, [row.tolist() for row in ids]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, *[field.name for field in added]])
 
-    return rest.mapInArrow(run, StructType([*rest.schema, StructField("ids", ArrayType(IntegerType()))]))
+    return rest.mapInArrow(run, StructType([*rest.schema, *added]))
 
 
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -120,10 +140,8 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_file=model_file)
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            texts = iter(library.decode([row for row in ids if row is not None], num_threads=1))
-            decoded = pa.array([None if row is None else next(texts) for row in ids], pa.string())
+        for batch in _slices(batches):
+            decoded = _decoded(library, batch.column("ids").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return rest.mapInArrow(run, StructType([*rest.schema, StructField("decoded", StringType())]))

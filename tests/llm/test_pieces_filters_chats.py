@@ -43,6 +43,8 @@ def test_pieces_of_odd_rows(spark, model_file):
     for r in found:
         ids = library.encode(r.text or "", add_eos=True)
         assert r.ids == ids and r.decoded == library.decode(ids)
+    both = encode_texts(encoded.where("doc_id < 9"), model_file, decode=True)
+    assert {(r.text, r.decoded) for r in both.collect()} == {(r.text, r.decoded) for r in found if r.doc_id < 9}
     assert encode_texts(encoded.limit(0), model_file).count() == 0
     assert encode_texts(encoded.where("doc_id = 2"), model_file, end=False).first().ids == []
 
