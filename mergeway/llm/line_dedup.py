@@ -1,28 +1,37 @@
 """Repeated passages, found word by word with winnowing and cut out of the text.
 
-Every word is hashed. In each run of ``min_words`` words, the smallest of the first hashes marks a place;
-the words from there on are its fingerprint. Any passage of at least ``min_words`` words that occurs twice,
-wherever it begins and ends, therefore marks the same fingerprint in both copies.
-
-Around each shared fingerprint the match is extended both ways: every run of ``min_words`` words that
-holds it is joined with the first occurrence of the same words. Together these runs cover exactly the
-words of the repeated passages. The first occurrence stays, later ones go.
-
-A run is only ever joined with its first occurrence, never with all others, so a passage in a third of
-the corpus costs one row for each word of each copy.
+Every word is hashed. Each run of ``min_words`` words is marked by the smallest of its first hashes; the words
+from there on are the mark's fingerprint. Neighbouring runs mostly share a mark. Together they are a stretch, so a
+text is a row of stretches. A passage of at least ``min_words`` words that occurs twice, wherever it begins and
+ends, marks the same fingerprints in both copies, and within the passage the stretches are equal.
+
+Stretches with a shared fingerprint are joined with the first occurrence of the same words: one row finds all their
+runs at once. At the ends of a passage the stretches differ, although some of their runs are equal. There
+each match is extended a word at a time: every run is joined with the first occurrence of its words.
+Together these runs cover exactly the words of the repeated passages. The first occurrence stays, later ones go.
+
+Nothing is ever joined with all its copies, only with the first, so a passage in a third of the corpus costs a row
+for each stretch of each copy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.llm.tables import let, settle
+from mergeway.llm.textscan import blocks, range_hashes, sequence_hashes, word_bounds
 
 DOC = ["doc_id", "text_key"]
 BLANKS, BLANK = " \t\n\x0b\x0c\r", r"[\x20\x09-\x0D]"
 #: The upper bits of a packed word are its hash, the lower 31 its place.
-HASH_BITS = 0x7FFFFFFF80000000
+HASH_BITS = np.uint64(0xFFFFFFFF80000000)
+#: Ids of documents are dealt to so many buckets, at most 1,048,576 small rows to broadcast.
+BUCKETS = 1 << 20
 
 
 def _word_hashes(text: Column) -> Column:
@@ -34,87 +43,115 @@ def _spread(min_words: int) -> int:
     return 1 << (max(2 * min_words // 3, 1).bit_length() - 1)
 
 
-def _least_of_each(values: Column, size: int) -> Column:
-    """The least of every ``size`` neighbours, a power of two, by doubling."""
-
-    def doubled(step: int):
-        def least(v: Column) -> Column:
-            ahead, behind = F.slice(v, 1, F.greatest(F.size(v) - step, F.lit(0))), F.slice(v, step + 1, F.size(v))
-            return F.zip_with(ahead, behind, lambda a, b: F.least(a, b))
-
-        return least
-
+def stretches(data: np.ndarray, rows: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Of a block of texts the stretches: row, first and last run, fingerprint and content."""
+    spread = _spread(min_words)
+    length = min_words - spread + 1
+    starts, ends, begin = word_bounds(data, rows)
+    words = range_hashes(data, starts, ends)
+    least = (words & HASH_BITS) | np.arange(len(words), dtype=np.uint64)
     step = 1
-    while step < size:
-        values = let(values, doubled(step))
+    while step < spread:
+        least = np.minimum(least[:-step], least[step:])
         step *= 2
-    return values
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(begin))
+    whole = np.flatnonzero(np.arange(len(words)) + min_words <= begin[1:][row])
+    least, row = least[whole], row[whole]
+    # A new mark, or the next text, begins a new stretch.
+    new = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (row[1:] != row[:-1])))) if len(whole) else whole
+    first, last = whole[new], whole[np.append(new[1:], len(whole))[: len(new)] - 1]
+    mark = (least[new] & ~HASH_BITS).astype(np.int64)
+    row = row[new]
+    fingerprint = sequence_hashes(words, mark, mark + length)
+    return row, first - begin[row], last - begin[row], fingerprint, sequence_hashes(words, first, last + min_words)
+
+
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, text_key, first, last, fingerprint, content`` of each text of ``min_words`` words or more.
+
+    ``first`` and ``last`` are the places where a stretch's first and last run begin.
+    """
+    names = [*DOC, "first", "last", "fingerprint", "content"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, rows in blocks(batch.column("text")):
+                row, first, last, *hashes = stretches(data, rows, min_words)
+                ids = [batch.column(c).take(pa.array(row + at)) for c in DOC]
+                places = [pa.array(place.astype(np.int32)) for place in (first, last)]
+                yield pa.RecordBatch.from_arrays([*ids, *places, *[pa.array(h.view(np.int64)) for h in hashes]], names)
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(*DOC, F.col("text").cast("string").alias("text")).mapInArrow(
+        run, f"doc_id {doc_id}, text_key long, first int, last int, fingerprint long, content long"
+    )
 
 
-def _marks(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, text_key, at, fingerprint``: the marked places of each text of ``min_words`` words or more."""
-    spread = _spread(min_words)
-    length = min_words - spread + 1
+def _runs(docs: DataFrame, some: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, text_key, first, fingerprint, content``: every single run of ``some`` stretches."""
+    wanted = some.groupBy(*DOC).agg(F.collect_set(F.struct("first", "last", "fingerprint")).alias("stretches"))
+    texts = _join_documents(docs, settle(wanted, "open-stretches"), "inner")
 
-    def marked(hashes: Column) -> Column:
-        whole = F.slice(hashes, 1, F.greatest(F.size(hashes) - length + 1, F.lit(0)))
-        packed = F.transform(whole, lambda h, i: h.bitwiseAND(F.lit(HASH_BITS)).bitwiseOR(i.cast("long")))
-        least = F.when(F.size(hashes) >= min_words, F.array_distinct(_least_of_each(packed, spread)))
-        places = F.transform(least, lambda p: p.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-        return F.transform(places, lambda p: F.struct(p.alias("at"), F.xxhash64(F.slice(hashes, p + 1, length)).alias("fingerprint")))
+    def runs(hashes: Column) -> Column:
+        def within(stretch: Column) -> Column:
+            return F.transform(
+                F.sequence(stretch["first"], stretch["last"]),
+                lambda s: F.struct(
+                    s.alias("first"), stretch["fingerprint"].alias("fingerprint"), F.xxhash64(F.slice(hashes, s + 1, min_words)).alias("content")
+                ),
+            )
 
-    return docs.select(*DOC, F.explode(let(_word_hashes(F.col("text")), marked)).alias("mark")).select(*DOC, "mark.*")
+        return F.flatten(F.transform("stretches", within))
 
+    return texts.select(*DOC, F.explode(let(_word_hashes(F.col("text")), runs)).alias("run")).select(*DOC, "run.*")
 
-def _runs_around(docs: DataFrame, marks: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, text_key, start, content``: every run of ``min_words`` words that holds one of ``marks``."""
-    spread = _spread(min_words)
-    places = marks.groupBy(*DOC).agg(F.collect_set("at").alias("places")).select(
-        F.col("doc_id").alias("mark_doc"), F.col("text_key").alias("mark_key"), "places"
-    )
-    texts = docs.join(
-        places.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("mark_doc")) & (F.col("text_key") == F.col("mark_key"))
-    )
 
-    def runs(hashes: Column) -> Column:
-        around = F.transform(
-            "places", lambda p: F.sequence(F.greatest(p - spread + 1, F.lit(0)), F.least(p, F.size(hashes) - min_words))
-        )
-        return F.transform(
-            F.array_distinct(F.flatten(around)),
-            lambda s: F.struct(s.alias("start"), F.xxhash64(F.slice(hashes, s + 1, min_words)).alias("content")),
-        )
+def _join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` with what was ``found`` for them, a written table.
 
-    return texts.select(*DOC, F.explode(let(_word_hashes(F.col("text")), runs)).alias("run")).select(*DOC, "run.*")
+    Only texts whose bucket has something found are shuffled; the others are told apart where they are read.
+    """
+    bucket = F.pmod(F.xxhash64(*DOC), F.lit(BUCKETS))
+    buckets = F.broadcast(found.select(bucket.alias("bucket")).distinct())
+    others = [c for c in found.columns if c not in DOC]
+    found = found.select(F.col("doc_id").alias("found_doc"), F.col("text_key").alias("found_key"), *others)
+    same = F.col("doc_id").eqNullSafe(F.col("found_doc")) & (F.col("text_key") == F.col("found_key"))
+    joined = docs.join(buckets, bucket == F.col("bucket"), "left_semi").join(found.hint("shuffle_hash"), same, how).drop("found_doc", "found_key")
+    if how == "inner":
+        return joined
+    return joined.unionByName(docs.join(buckets, bucket == F.col("bucket"), "left_anti"), allowMissingColumns=True)
+
+
+def _with_later(places: DataFrame, min_words: int) -> DataFrame:
+    """``places`` and whether each is a ``later`` copy: the same words come before it and don't reach into it."""
+    words = ["fingerprint", "content"]
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first")
+    # Written, so that the join can split words with very many copies.
+    origin = places.groupBy(*words).agg(F.min(order).alias("origin"), F.max(order).alias("last_place"))
+    origin = settle(origin.where("origin != last_place").select(*words, "origin"), "first-places")
+    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
+    later = ~same | (F.col("first") >= F.col("origin.first") + min_words)
+    return places.join(origin, words, "left").withColumn("later", F.col("origin").isNotNull() & later).drop("origin")
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, text_key, runs``: for each text, the disjoint runs of words, ``first`` to ``last``, that an earlier place holds."""
-    marks = settle(_marks(docs, min_words), "word-marks")
-    place = F.xxhash64(*DOC, "at")
-    # Written once, so that the join can split a fingerprint with very many places.
-    shared = settle(
-        marks.groupBy("fingerprint")
-        .agg(F.min(place).alias("one"), F.max(place).alias("other"))
-        .where("one != other")
-        .select("fingerprint"),
-        "shared-marks",
-    )
-    runs = settle(_runs_around(docs, marks.join(shared, "fingerprint", "left_semi"), min_words), "word-runs")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "start")
-    # Written for the same reason: a passage may have very many copies.
-    origin = runs.groupBy("content").agg(F.min(order).alias("origin"), F.max(order).alias("last"))
-    origin = settle(origin.where("origin != last").select("content", "origin"), "run-origins")
-    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("text_key") == F.col("origin.text_key"))
-    later = runs.join(origin, "content").where(~same | (F.col("start") >= F.col("origin.start") + min_words))
+    every = settle(_stretches(docs, min_words), "stretches")
+    shared = settle(every.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
+    places = settle(_with_later(settle(every.join(shared, "fingerprint", "left_semi"), "shared-stretches"), min_words), "placed-stretches")
+    # A first occurrence alone has nothing to be compared with; several different ones may be equal in part.
+    several = settle(places.where("NOT later").groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "partly-equal")
+    partly = places.where("NOT later").join(several, "fingerprint", "left_semi")
+    runs = _with_later(settle(_runs(docs, partly, min_words), "word-runs"), min_words).withColumn("last", F.col("first"))
+    later = places.where("later").select(*DOC, "first", "last").unionByName(runs.where("later").select(*DOC, "first", "last"))
 
-    def joined(starts: Column) -> Column:
-        first = F.filter(starts, lambda s, i: (i == 0) | (s > F.get(starts, i - 1) + min_words))
-        last = F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > s + min_words))
-        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), (b + min_words - 1).alias("last")))
+    def joined(found: Column) -> Column:
+        first = F.filter(found, lambda r, i: (i == 0) | (r["first"] > F.get(found, i - 1)["last"] + min_words))
+        last = F.filter(found, lambda r, i: (i == F.size(found) - 1) | (F.get(found, i + 1)["first"] > r["last"] + min_words))
+        return F.zip_with(first, last, lambda a, b: F.struct(a["first"].alias("first"), (b["last"] + min_words - 1).alias("last")))
 
-    starts = later.groupBy(*DOC).agg(F.collect_set("start").alias("starts"))
-    return starts.select(*DOC, let(F.sort_array("starts"), joined).alias("runs"))
+    found = later.groupBy(*DOC).agg(F.collect_set(F.struct("first", "last")).alias("found"))
+    return found.select(*DOC, let(F.sort_array("found"), joined).alias("runs"))
 
 
 def _without(text: Column, runs: Column) -> Column:
@@ -167,12 +204,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"),
     )
     keyed = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
-    runs = repeated_runs(keyed, min_words).select(F.col("doc_id").alias("run_doc"), F.col("text_key").alias("run_key"), "runs")
-    joined = rows.join(
-        runs.hint("shuffle_hash"),
-        F.col("doc_id").eqNullSafe(F.col("run_doc")) & (F.col("text_key") == F.col("run_key")),
-        "left",
-    ).withColumn("cut", F.when(F.col("runs").isNotNull(), _without(F.col("row.text"), F.col("runs"))))
+    joined = _join_documents(rows, settle(repeated_runs(keyed, min_words), "repeated-runs"), "left")
+    joined = joined.withColumn("cut", F.when(F.col("runs").isNotNull(), _without(F.col("row.text"), F.col("runs"))))
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("text", "removed_lines")]
     return joined.select(
         *others,

@@ -75,14 +75,19 @@ def word_bounds(data: np.ndarray, rows: np.ndarray, between: np.ndarray = SPACE)
     return starts, ends, np.searchsorted(starts, rows)
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte ranges; equal bytes have equal hashes wherever they lie."""
-    up, down = _POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of 64-bit values; equal values have equal hashes wherever they lie."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges."""
+    return sequence_hashes(_BYTE[data], starts, ends)
+
+
 def distinct(x: np.ndarray) -> np.ndarray:
     """The sorted distinct values."""
     x = np.sort(x)
