@@ -170,16 +170,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     Whole texts are read. A text that is null or has no letter is ``und``, scores 0 and is rejected; so is
     every text without a model.
     """
-    added = ["lang_pred", "lang_score", "lang_rejected"]
-    rest = docs.drop(*added)
-    prepared = rest.withColumn("lang_rejected", ~has_letter(F.col("text")))
-    schema = rest.schema.add("lang_pred", "string").add("lang_score", "double").add("lang_rejected", "boolean")
+    rest = docs.drop("lang_pred", "lang_score", "lang_rejected")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            silent = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+    # Only texts go to Python and only verdicts come back.
+    @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
+    def verdict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, letters in batches:
+            silent = ~letters.to_numpy(zero_copy_only=False)
             names, scores, far = [], [], []
-            for counts in gram_counts(batch.column("text")) if model else ():
+            for counts in gram_counts(texts) if model else ():
                 name, score, reject = model.nearest(counts)
                 names += name
                 scores.append(score)
@@ -187,7 +186,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             scores = np.concatenate(scores).astype(float) if scores else np.zeros(len(silent))
             far = np.concatenate(far) if far else np.ones(len(silent), bool)
             names = ["und" if s else n for s, n in zip(silent, names or ["und"] * len(silent), strict=True)]
-            columns = batch.columns[:-1] + [pa.array(names, pa.string()), pa.array(np.where(silent, 0.0, scores)), pa.array(far | silent)]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1] + added)
+            found = [pa.array(names, pa.string()), pa.array(np.where(silent, 0.0, scores)), pa.array(far | silent)]
+            yield pa.StructArray.from_arrays(found, ["lang", "score", "rejected"])
 
-    return prepared.mapInArrow(run, schema)
+    # Filters on the verdict mustn't work it out a second time.
+    found = rest.withColumn("lang_pred", verdict.asNondeterministic()(F.col("text"), has_letter(F.col("text"))))
+    fields = {"lang_pred": "lang", "lang_score": "score", "lang_rejected": "rejected"}
+    return found.select(*[F.col(f"`{c}`") for c in rest.columns], *[F.col(f"lang_pred.{f}").alias(c) for c, f in fields.items()])
