@@ -16,6 +16,7 @@ documents that share a band end in one component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,18 @@ from mergeway.llm.tables import let, settle
 from mergeway.llm.textscan import blocks, mix, shingles
 
 CIRCLE = 1 << 20
-#: At a similarity of 0.8 a pair shares no band once in 12,000 times, at 0.85 once in five million.
-BANDS, WIDTH = 40, 7
+WIDTH = 7
+
+
+def bands_for(percent: int, missed: float = 1e-6) -> int:
+    """So many bands that a pair with just this similarity shares none with a chance of at most ``missed``."""
+    return ceil(log(missed) / log1p(-((percent / 100) ** WIDTH))) if percent < 100 else 1
 
 
 class CirculantMinHash:
     """Signatures of ``bands * width`` coordinates from two permutations."""
 
-    def __init__(self, bands: int = BANDS, width: int = WIDTH, seed: int = 7):
+    def __init__(self, bands: int, width: int = WIDTH, seed: int = 7):
         random = np.random.default_rng(seed)
         self.bands, self.width, n = bands, width, bands * width
         self.place = random.permutation(CIRCLE).astype(np.uint32)
@@ -56,9 +61,9 @@ class CirculantMinHash:
         return mix(mix((parts * self.factors).sum(axis=1, dtype=np.uint64)) + self.band).view(np.int64)
 
 
-def _signed(size: int):
+def _signed(size: int, bands: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = CirculantMinHash()
+        hasher = CirculantMinHash(bands)
         for batch in batches:
             counts, sets, keys = [], [], []
             for _, data, rows in blocks(batch.column("text")):
@@ -111,7 +116,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = settle(
-        texts.mapInArrow(_signed(size), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "minhash"
+        texts.mapInArrow(_signed(size, bands_for(percent)), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "minhash"
     )
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     # Written once, so that joins can split a set with very many copies.
@@ -187,5 +192,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def keep_first_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the first document of each group of near duplicates; all columns stay."""
-    copies = near_duplicates(docs, size, percent).where("NOT kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("copy"), "left_anti")
+    copies = near_duplicates(docs, size, percent).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -13,7 +13,7 @@ from mergeway.llm.exact_dedup import exact_duplicates
 from mergeway.llm.language import fit_languages, identify_languages
 from mergeway.llm.line_dedup import remove_repeated_lines
 from mergeway.llm.mixing import mix_sources, take_mix
-from mergeway.llm.near_dedup import keep_first_copies, near_duplicates
+from mergeway.llm.near_dedup import WIDTH, bands_for, keep_first_copies, near_duplicates
 from mergeway.llm.packing import closest_sum, pack_documents
 from mergeway.llm.pii import find_personal_data
 from mergeway.llm.toxicity import fit_toxicity, score_toxicity
@@ -124,6 +124,17 @@ def test_near_copies_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets[d]) for d, r in found.items())
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 100])
+def test_bands_miss_less_than_one_pair_in_a_million(percent):
+    assert (1 - (percent / 100) ** WIDTH) ** bands_for(percent) <= 1e-6
+
+
+def test_kept_copies_with_clashing_columns(spark):
+    rows = [(1, words(9, 60), 5), (2, words(9, 60), 6), (3, None, 7), (4, words(8, 30_000), 8), (5, words(8, 30_000), 9)]
+    kept = keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string, copy int"))
+    assert sorted((r.doc_id, r.copy) for r in kept.collect()) == [(1, 5), (3, 7), (4, 8)]
+
+
 def test_near_copies_of_odd_rows(spark):
     found = near_duplicates(table(spark, odd_rows())).collect()
     assert len(found) == 6 and all(r.kept for r in found)
@@ -139,6 +150,7 @@ def test_mix_reaches_its_targets(spark):
     taken, target = {}, {}
     for _, _, size, source_size, goal, copies, words_taken in first:
         assert words_taken == copies * size and 0 <= copies <= 3
+        assert not size or abs(copies - goal / source_size) < 1
         taken[source_size] = taken.get(source_size, 0) + words_taken
         target[source_size] = goal
     assert all(abs(taken[s] - target[s]) <= 45 or s < 500 for s in taken if s)
