@@ -1,8 +1,8 @@
 """Mixing sources to target weights with pivotal dependent rounding.
 
-Every document of a source is wanted the same, usually fractional, number of times. Rounding
-each alone would let a source drift from its target. Instead two documents at a time trade
-words at random, without bias, until one of them holds a whole number of copies; the other
+Every document of a source is wanted the same, usually fractional, number of times. It is taken one of the
+two whole numbers of times around that: only the fraction, the chance of one more copy, is drawn. Rounding each alone would let a source drift from its target. Instead two documents at a time trade
+words at random, without bias, until one of them is certain to get the copy or not to; the other
 carries the rest on. The traded words balance exactly, so a source misses its target
 only by what its very last document carries. Blocks of a source are folded
 side by side, their last documents again in blocks, until one is left: a reduction tree.
@@ -54,7 +54,7 @@ def _uniform(*of: Column) -> Column:
     return F.pmod(F.xxhash64(*of), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _trade(carry: Column, item: Column, most: int, seed: int) -> Column:
+def _trade(carry: Column, item: Column, seed: int) -> Column:
     """One pairing: ``done`` holds a whole number of copies, ``carry`` the rest."""
 
     def with_copies(x: Column, copies: Column) -> Column:
@@ -63,12 +63,12 @@ def _trade(carry: Column, item: Column, most: int, seed: int) -> Column:
     down_to = F.floor(carry["copies"])
     part = carry["copies"] - down_to
     need_up, need_down = carry["size"] * (1 - part), carry["size"] * part
-    give, take = item["size"] * item["copies"], item["size"] * (most - item["copies"])
+    give, take = item["size"] * item["copies"], item["size"] * (1 - item["copies"])
 
     def settle_one(t: Column) -> Column:
         whole = F.when(t["rises"], need_up <= give).otherwise(need_down <= take)
         amount = F.when(t["rises"], t["up"]).otherwise(-t["down"])
-        other = F.least(F.greatest(item["copies"] - amount / item["size"], F.lit(0.0)), F.lit(float(most)))
+        other = F.least(F.greatest(item["copies"] - amount / item["size"], F.lit(0.0)), F.lit(1.0))
         return F.when(
             whole,
             F.struct(
@@ -77,7 +77,7 @@ def _trade(carry: Column, item: Column, most: int, seed: int) -> Column:
             ),
         ).otherwise(
             F.struct(
-                with_copies(item, F.when(t["rises"], 0).otherwise(most)).alias("done"),
+                with_copies(item, F.when(t["rises"], 0).otherwise(1)).alias("done"),
                 with_copies(carry, carry["copies"] + amount / carry["size"]).alias("carry"),
             )
         )
@@ -88,14 +88,14 @@ def _trade(carry: Column, item: Column, most: int, seed: int) -> Column:
     return F.when(part < 1e-9, F.struct(carry.alias("done"), item.alias("carry"))).otherwise(traded)
 
 
-def _fold(items: Column, most: int, seed: int) -> Column:
+def _fold(items: Column, seed: int) -> Column:
     """Pair a block's documents from the longest to the shortest, so that a short one is left."""
     start = F.struct(F.lit(None).cast(f"array<{ITEM}>").alias("done"), F.get(items, F.lit(0)).alias("carry"))
     start = start.withField("done", F.array().cast(f"array<{ITEM}>"))
 
     def step(state: Column, item: Column) -> Column:
         return let(
-            _trade(state["carry"], item, most, seed),
+            _trade(state["carry"], item, seed),
             lambda t: F.struct(F.array_append(state["done"], t["done"]).alias("done"), t["carry"].alias("carry")),
         )
 
@@ -107,7 +107,8 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), most: int = 3
 
     One row per row of ``docs`` (``doc_id``, ``text``, ``source``; others are ignored):
     ``doc_id, text_key, size, source_size, target, copies, taken``. ``size`` counts words, ``taken`` is ``copies``
-    times ``size``. Documents are taken whole, up to ``most`` times. Null texts have size 0 and
+    times ``size``. Documents are taken whole, one of the two whole numbers of times around the share that
+    their source needs, so never more than ``most`` times. Null texts have size 0 and
     are taken once, as are texts without words. Null sources form a source of their own. The
     same rows give the same draw.
     """
@@ -120,9 +121,10 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), most: int = 3
     sizes = settle(rows.withColumn("spread", F.coalesce("doc_id", F.monotonically_increasing_id())), "mix-sizes")
     targets = settle(source_targets(sizes, list(weights), most), "mix-targets")
     largest = targets.agg(F.max("documents")).first()[0] or 0
-    known = targets.select(F.col("source").alias("of"), "source_size", "documents", "target")
+    wanted = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    known = targets.select(F.col("source").alias("of"), "source_size", "documents", "target", F.floor(wanted + 1e-9).alias("certain"))
     joined = sizes.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    item = F.struct("size", "doc_id", "text_key", "source", (F.col("target") / F.col("source_size")).alias("copies"))
+    item = F.struct("size", "doc_id", "text_key", "source", F.greatest(wanted - F.col("certain"), F.lit(0.0)).alias("copies"))
     level = joined.where("size > 0").select(
         item.cast(ITEM).alias("item"),
         F.ceil(F.col("documents") / BLOCK).alias("blocks"),
@@ -133,7 +135,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), most: int = 3
         folded = settle(
             level.groupBy(F.col("item.source").alias("source"), "blocks", "block")
             .agg(F.sort_array(F.collect_list("item"), asc=False).alias("items"))
-            .select("blocks", "block", _fold(F.col("items"), most, seed).alias("state")),
+            .select("blocks", "block", _fold(F.col("items"), seed).alias("state")),
             "mix-level",
         )
         done.append(folded.select(F.explode("state.done").alias("item")))
@@ -150,10 +152,12 @@ def mix_sources(docs: DataFrame, weights: list[float] = (5, 2, 1), most: int = 3
     drawn = drawn.select("item.*").select(
         "doc_id", "text_key", "source", "size", F.round("copies").cast("long").alias("copies")
     )
-    empty = sizes.where("size = 0").select("doc_id", "text_key", "source", "size", F.lit(1).cast("long").alias("copies"))
+    empty = sizes.where("size = 0").select("doc_id", "text_key", "source", "size", F.lit(0).cast("long").alias("copies"))
+    copies = F.when(F.col("size") == 0, F.lit(1).cast("long")).otherwise(F.col("certain") + F.col("copies"))
     return (
         drawn.unionAll(empty)
         .join(known, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("copies", copies)
         .select(
             "doc_id",
             "text_key",
