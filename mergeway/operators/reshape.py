@@ -58,11 +58,11 @@ def _accent_table() -> tuple[str, str]:
     """Precomposed Latin letters and the ASCII letter NFD leaves of them.
 
     Built by rule over the Latin-1 Supplement, Latin Extended-A/B and Latin
-    Extended Additional blocks (which hold all Vietnamese letters); đ and Đ
-    have no decomposition and map to d.
+    Extended Additional blocks (which hold all Vietnamese letters), and the
+    Kelvin and Ångström signs, which decompose to letters; đ and Đ have no decomposition and map to d.
     """
     src, dst = ["đ", "Đ"], ["d", "d"]
-    for block in (range(0x00C0, 0x0250), range(0x1E00, 0x1F00)):
+    for block in (range(0x00C0, 0x0250), range(0x1E00, 0x1F00), range(0x212A, 0x212C)):
         for cp in block:
             ch = chr(cp)
             base = unicodedata.normalize("NFD", ch).encode("ascii", "ignore").decode("ascii")

@@ -145,7 +145,7 @@ ARRIVAL = ["fetched_at", "fetch_id", "pos"]
 def association_results(pages: DataFrame, object_types: list[str]) -> DataFrame:
     """One row per link of the association pages of ``object_types``."""
     entities = [f"associations_{t}" for t in object_types]
-    results = unwrap_pages(pages, entities).select(
+    results = unwrap_pages(pages, entities, flagged=False).select(
         F.regexp_replace("entity", "^associations_", "").alias("object_type"),
         *ARRIVAL,
         F.try_variant_get("rec", "$.from.id", "string").alias("from_id"),

@@ -29,7 +29,7 @@ CHECKIN_COLUMNS = [*CHECKIN_MAP.values(), "checkin_datetime", "inserted_datetime
 
 
 def build_employees(pages: DataFrame, clock) -> DataFrame:
-    recs = unwrap_pages(pages, ["employees"])
+    recs = unwrap_pages(pages, ["employees"], flagged=False)
     fields = {f: F.try_variant_get("rec", f"$.{f}", "string") for f in [*EMPLOYEE_FIELDS, "Avatar", "FaceUrl"]}
     rows = recs.select(*[v.alias(k) for k, v in fields.items()], "fetched_at", "fetch_id", "pos")
     rows = rows.where(F.col("EmployeeCode").isNotNull())

@@ -106,3 +106,23 @@ def test_leads_of_any_year_are_matched(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/sheet_rows.parquet")
     found = {r.ngay_input.year: (r.orders_after, r.first_order_at) for r in lead_to_order_match(spark, str(tmp_path)).collect()}
     assert found == {3024: (0, None), 2024: (1, dt.datetime(2024, 6, 2, 8, 30))}
+
+
+def test_only_flagged_lists_heed_the_success_flag(spark):
+    from mergeway.sources.pages import rejected_pages, unwrap_pages
+
+    # Made-up pages that hold a record and say that they failed.
+    body = '{"Success": false, "Data": [{"EmployeeCode": "E1"}], "results": [{"from": {"id": "1"}}]}'
+    rows = [(i, "s", entity, "", "r", 1, 200, body) for i, entity in enumerate(["employees", "associations_deals"])]
+    pages = spark.createDataFrame(rows, "fetch_id long, source string, entity string, account string, run_id string, page_no int, status int, body string")
+    pages = pages.selectExpr("*", "TIMESTAMP '2024-01-01' AS fetched_at")
+    assert unwrap_pages(pages, flagged=False).count() == 2
+    assert unwrap_pages(pages).count() == 0 and rejected_pages(pages).count() == 2
+
+
+def test_letter_like_signs_in_headers(spark):
+    from pyspark.sql import functions as F
+
+    from mergeway.operators.reshape import normalize_header_col
+
+    assert spark.range(1).select(normalize_header_col(F.lit("\u212a \u212bm Đ"))).first()[0] == "k_am_d"
