@@ -11,8 +11,8 @@ Columns the batch does not supply stay as they are in the target. Keys
 compare with ``=`` (a null key matches nothing and is inserted again) or,
 with ``null_safe=True``, with ``<=>``.
 
-Physical plan: when the batch's estimated size is under the broadcast
-limit the target is scanned map-side only, joined against the broadcast
+Physical plan: when the batch's estimated size and then the measured size of
+its computed rows are under the broadcast limit, the target is scanned map-side only, joined against the broadcast
 batch (no shuffle of the target, whatever its size). Otherwise both sides
 shuffle once on the key in a full outer join.
 """
@@ -24,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mergeway.operators.dedup import OrderTerm, latest_per_key, repeated_keys
 from mergeway.session import checkpoint_root
@@ -50,6 +51,17 @@ def broadcast_limit(df: DataFrame) -> int:
     return max(int(raw), 0)
 
 
+def measured_size_bytes(df: DataFrame) -> int:
+    """Bytes that the rows take in memory, about; unlike the estimate it counts exploded and decompressed rows."""
+    size = F.lit(16 * len(df.columns)).cast("long")
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(f"`{f.name}`"))), F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
 def _key_condition(t_keys: Sequence[Column], s_keys: Sequence[Column], null_safe: bool) -> Column:
     pairs = [(t.eqNullSafe(s) if null_safe else (t == s)) for t, s in zip(t_keys, s_keys)]
     return reduce(lambda a, b: a & b, pairs)
@@ -150,17 +162,19 @@ def merge_upsert(
     small = strategy == "broadcast" or (
         strategy == "auto" and 0 < estimated_size_bytes(batch) <= broadcast_limit(batch)
     )
+    if small:
+        # The batch feeds three joins, so it is computed once, in the shared checkpoint
+        # folder. Its real size decides: an estimate can't tell what an explode makes.
+        checkpoint_root(batch.sparkSession)
+        s = s.checkpoint(eager=True)
+        small = strategy == "broadcast" or measured_size_bytes(s) <= broadcast_limit(batch)
     if not small:
         joined = t.join(s, _key_condition(t_keys, s_keys, null_safe), "full_outer")
         t_present = F.coalesce(F.col("_t_present"), F.lit(False))
         s_present = F.coalesce(F.col("_s_present"), F.lit(False))
         return joined.select(*assemble(t_present, s_present))
 
-    # Small batch: target rows stream past a broadcast copy of the batch. The
-    # batch feeds three joins, so it is computed once and checkpointed to the
-    # shared checkpoint folder (its size was checked above).
-    checkpoint_root(batch.sparkSession)
-    s = s.checkpoint(eager=True)
+    # Small batch: target rows stream past a broadcast copy of the batch.
     sb = F.broadcast(s)
     cond = _key_condition(t_keys, s_keys, null_safe)
     current = t.join(sb, cond, "left").select(

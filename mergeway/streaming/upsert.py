@@ -1,7 +1,8 @@
 """Stream upserts: keep a curated table current from arriving landing files.
 
 A file stream feeds ``foreachBatch``; each micro-batch is cleaned, reduced
-to one row per key and merged into the curated table as its next version.
+to one row per key and merged into the curated table as its next version,
+which rewrites only the key buckets that the batch touches.
 The stream's checkpoint sits beside the table.
 
 Restarts are exact. Rows are merged only when they are strictly newer than the
@@ -15,11 +16,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mergeway.operators.dedup import latest_per_key
-from mergeway.operators.merge import merge_upsert
+from mergeway.sinks.buckets import upsert_buckets
 from mergeway.sinks.tables import TableStore
 
 BatchHook = Callable[[int], None]
@@ -32,14 +32,12 @@ def upsert_batch(
     keys: list[str],
     arrival: str,
     build: Callable[[DataFrame], DataFrame],
+    buckets: int = 16,
 ) -> None:
     """Merge one micro-batch into the table's newest version."""
     rows = build(batch)
     newest = latest_per_key(rows, keys, [(arrival, "desc")])
-    stored = store.read(table)
-    if stored is not None and arrival not in stored.columns:
-        stored = stored.withColumn(arrival, F.lit(None).cast(newest.schema[arrival].dataType))
-    store.write(table, merge_upsert(stored, newest, keys, only_if_newer=arrival, on_duplicate=None))
+    upsert_buckets(store, table, newest, keys, buckets, only_if_newer=arrival, on_duplicate=None)
     store.discard(table, keep=2)  # the version before stays for readers that began with it
 
 
@@ -55,18 +53,20 @@ def run_stream_upsert(
     max_files_per_trigger: int = 1,
     before_batch: BatchHook | None = None,
     file_format: str = "parquet",
+    buckets: int = 16,
 ) -> DataFrame:
     """Run the stream over everything available now, then return the table.
 
     ``before_batch(batch_id)`` runs before each micro-batch is applied;
-    raising from it stops the stream with that batch uncommitted.
+    raising from it stops the stream with that batch uncommitted. ``buckets``
+    counts when the table is first written; large tables want thousands.
     """
     checkpoint = f"{store.root}/_checkpoints/{table}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if before_batch is not None:
             before_batch(batch_id)
-        upsert_batch(store, table, batch, keys, arrival, build)
+        upsert_batch(store, table, batch, keys, arrival, build, buckets)
 
     stream = (
         spark.readStream.schema(schema)
