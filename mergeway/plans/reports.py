@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from mergeway.functions.phones import normalize_phone
 from mergeway.functions.times import instant_of_iso, local_to_utc_instant, parse_day_first
-from mergeway.operators.scan import running_by_key
+from mergeway.operators.running import running_by_key
 from mergeway.plans.common import Job
 from mergeway.plans.identity import phone_sql
 from mergeway.plans.sheets import LEADS_TABLE_SQL, curated_leads
@@ -61,11 +61,10 @@ def lead_to_order_match(spark: SparkSession, landing_root: str) -> DataFrame:
         no_lead,
     ))
     scanned = running_by_key(
-        events, ["phone"], [F.col("_t").desc(), F.col("_lead").asc()],
-        {"orders_after": ("count", "_end"), "_first": ("min", "_line_t")},
+        events, ["phone"], "_t", {"orders_after": ("count", "_end"), "_first": ("min", "_line_t")},
+        slice_length=86_400_000_000, ties=[F.col("_lead").asc()], latest_first=True,
     )
-    # Times pass through pandas as integers, which hold any year; order times are whole seconds.
-    first = F.timestamp_seconds(F.col("_first").cast("long")).cast("timestamp_ntz")
+    first = F.timestamp_seconds("_first").cast("timestamp_ntz")
     asked = F.timestamp_micros("_t").cast("timestamp_ntz")
     return scanned.where(F.col("_lead") == 1).select(
         "sdt", asked.alias("ngay_input"), F.col("orders_after").cast("long"), first.alias("first_order_at"),

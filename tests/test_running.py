@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mergeway.operators.scan import running_by_key
+from mergeway.operators.running import running_by_key
 
 
 def brute(rows, desc):
@@ -29,25 +29,25 @@ def brute(rows, desc):
     return out
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 17])
+@pytest.mark.parametrize("length", [1, 7, 1000])
 @pytest.mark.parametrize("desc", [False, True])
-def test_running_matches_brute_force(spark, partitions, desc):
-    rnd = random.Random(partitions * 2 + desc)
+def test_running_matches_brute_force(spark, length, desc):
+    rnd = random.Random(length * 2 + desc)
     rows = []
     tie = 0
-    # One hot key holds most rows, so it spans many range partitions; a null
+    # One hot key holds most rows, so it spans many slices; a null
     # key and a few small keys sit beside it.
     for key, n in [("hot", 300), ("a", 5), ("b", 1), (None, 7), ("c", 40)]:
         for _ in range(n):
             tie += 1
-            t = rnd.randint(0, 50)  # repeated times
+            t = rnd.randint(-20, 50)  # repeated times
             v = rnd.choice([None, 1])
             w = rnd.choice([None, rnd.randint(-100, 100)])
             rows.append((key, t, tie, v, w))
     df = spark.createDataFrame(rows, "k string, t long, tie long, v int, w long")
-    order = [F.col("t").desc() if desc else F.col("t").asc(), F.col("tie").asc()]
     out = running_by_key(
-        df, ["k"], order, {"n": ("count", "v"), "lo": ("min", "w"), "hi": ("max", "w")}, partitions=partitions
+        df, ["k"], "t", {"n": ("count", "v"), "lo": ("min", "w"), "hi": ("max", "w")}, slice_length=length,
+        ties=[F.col("tie").asc()], latest_first=desc,
     )
     got = {(r["k"], r["t"], r["tie"]): (r["n"], r["lo"], r["hi"]) for r in out.collect()}
     assert len(got) == len(rows)
@@ -56,7 +56,7 @@ def test_running_matches_brute_force(spark, partitions, desc):
 
 def test_running_keeps_columns_and_empty_input(spark):
     df = spark.createDataFrame([], "k string, t long, v long, extra string")
-    out = running_by_key(df, ["k"], [F.col("t").asc()], {"n": ("count", "v")})
+    out = running_by_key(df, ["k"], "t", {"n": ("count", "v")}, slice_length=10)
     assert out.columns == ["k", "t", "v", "extra", "n"]
     assert out.count() == 0
 
@@ -64,4 +64,4 @@ def test_running_keeps_columns_and_empty_input(spark):
 def test_running_rejects_unknown_aggregate(spark):
     df = spark.createDataFrame([("a", 1)], "k string, t long")
     with pytest.raises(ValueError):
-        running_by_key(df, ["k"], [F.col("t").asc()], {"s": ("sum", "t")})
+        running_by_key(df, ["k"], "t", {"s": ("sum", "t")}, slice_length=10)
