@@ -134,14 +134,17 @@ def _nearest(k: int):
         if queries.num_rows and block.num_rows:
             ids, vectors = block.column("vec_id").to_numpy(), matrix(block.column("embedding"))
             q_ids, q_vectors = queries.column("vec_id").to_numpy(), matrix(queries.column("embedding"))
+            # Rows that repeat an id lie together and count as one, at their best.
+            order = np.argsort(ids, kind="stable")
+            ids, vectors = ids[order], vectors[order]
+            each = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
             rough = unit(q_vectors) @ unit(vectors).T
             for q, vector, near in zip(q_ids, q_vectors, rough, strict=True):
                 near[ids == q] = -np.inf
-                least = np.partition(near, -k)[-k] if len(near) > k else -2.0
+                least = np.partition(np.maximum.reduceat(near, each), -k)[-k] if len(each) > k else -2.0
                 some = np.flatnonzero((near >= least - 1e-9) & np.isfinite(near))
                 score = cosines(vector, vectors[some])
                 top = np.lexsort((ids[some], -score))
-                # Repeated ids take one place only.
                 _, first = np.unique(ids[some][top], return_index=True)
                 top = top[np.sort(first)[:k]]
                 out_q += [q] * len(top)

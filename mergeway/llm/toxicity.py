@@ -1,10 +1,10 @@
 """Toxicity by weak supervision.
 
-A lexicon of words and patterns of word beginnings votes on each labelled text; a voter either
-says "toxic" or abstains. A generative model estimates how accurate each voter is from
-its agreement with the others, and how strongly voters repeat each other, so that a word and
-its own beginning don't count twice. Its posterior probabilities are the labels that a linear
-classifier over many more terms then learns. Given labels pick the lexicon and start the estimate.
+A lexicon of words and patterns of word beginnings votes on each labelled text; a voter speaks for
+"toxic" or "clean", or abstains. A generative model estimates how accurate each voter is from
+its agreement with the others, the given labels among them, and how strongly voters repeat each
+other, so that a word and its own beginning don't count twice. Its posterior probabilities are the
+labels that a linear classifier over many more terms then learns.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from mergeway.llm.textscan import LOWER, blocks, distinct, mix, range_hashes, wo
 BETWEEN = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 #: Lengths in bytes of the word beginnings that serve as patterns.
 BEGINNINGS = (4, 5, 6)
-#: Terms count as telling from this log-likelihood ratio on; by chance, one in e^11 would.
-SURPRISE = 11.0
-#: Terms of at least this share of toxic texts enter the lexicon.
-PRECISION = 0.95
+#: Terms count as telling from this log-likelihood ratio on; by chance, one in e^8 would.
+SURPRISE = 8.0
 
 
 def terms(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -85,37 +83,49 @@ def _votes(known: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [held(known, f).astype(np.int32).tolist() for f in terms(batch.column("text"))]
-            yield pa.record_batch([pa.array(rows, pa.list_(pa.int32()))], ["terms"])
+            yield pa.record_batch([pa.array(rows, pa.list_(pa.int32())), batch.column("toxic")], ["terms", "toxic"])
 
     return run
 
 
-def label_model(votes: np.ndarray, precision: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
-    """Posterior probability of "toxic" for each row of a 0/1 matrix of votes.
+def label_model(
+    votes: np.ndarray, precision: np.ndarray, prior: float, given: np.ndarray, trust: float = 0.95, rounds: int = 10
+) -> tuple[np.ndarray, np.ndarray]:
+    """Posterior probability of "toxic" for each row of a 0/1 matrix of votes, and each voter's accuracy.
 
-    A voter's accuracy is how often rows on which it speaks are toxic, as far as the other
-    votes tell; ``precision`` starts the estimate. In each row a vote's evidence is shared
-    with the votes that speak there too, in proportion to their correlation. Silence is
-    no vote; silent rows keep half the prior.
+    A voter's accuracy is how often rows on which it speaks are toxic; above ``prior`` it speaks for
+    "toxic", below for "clean". It is estimated from what the other voters say on these rows, each
+    counted less the more it repeats this one, so no voter confirms itself. ``precision`` starts the
+    estimate and later weighs as much as one row. In each row a vote's evidence is shared with the votes
+    that speak there too, in proportion to their correlation within a class; agreeing on the class
+    itself is no repetition. ``given`` labels (0 or 1) are a voter that
+    speaks everywhere: a row they call toxic is so with probability ``trust``, and of the toxic rows they
+    miss the rest.
     """
-    posterior = np.full(len(votes), 0.5 * prior)
+    chance = np.where(given > 0, trust, prior * (1 - trust))
+    posterior, accuracy = chance.copy(), precision.astype(np.float32)
     speaks = np.flatnonzero(votes.any(axis=1)) if votes.size else np.zeros(0, int)
     if not len(speaks):
-        return posterior
-    votes, accuracy = votes[speaks].astype(np.float64), precision
+        return posterior, accuracy
+    votes = votes[speaks].astype(np.float32)
     often = votes.sum(axis=0)
-    own = votes - votes.mean(axis=0)
+    own = votes.copy()
+    for label in (0, 1):
+        own[given[speaks] == label] -= votes[given[speaks] == label].sum(axis=0) / max((given == label).sum(), 1)
     spread = np.sqrt((own**2).sum(axis=0)) + 1e-9
     repeats = np.clip(own.T @ own / np.outer(spread, spread), 0, 1)
     np.fill_diagonal(repeats, 1)
     shares = votes / np.maximum(votes @ repeats, 1)
+    start, base = np.log(prior / (1 - prior)), np.log(chance / (1 - chance))[speaks]
     for _ in range(rounds):
-        accuracy = np.clip(accuracy, 0.02, 0.98)
-        odds = shares @ np.log(accuracy / (1 - accuracy))
-        found = 1 / (1 + np.exp(-odds))
-        accuracy = (found @ votes + precision) / (often + 1)
-    posterior[speaks] = found
-    return posterior
+        accuracy = np.clip(accuracy, 0.002, 0.998)
+        evidence = shares * (np.log(accuracy / (1 - accuracy)) - start)
+        others = 1 / (1 + np.exp(-np.clip(base[:, None] + evidence @ (1 - repeats), -30, 30)))
+        accuracy = ((others * votes).sum(axis=0) + precision) / (often + 1)
+    accuracy = np.clip(accuracy, 0.002, 0.998)
+    odds = base + shares @ (np.log(accuracy / (1 - accuracy)) - start)
+    posterior[speaks] = 1 / (1 + np.exp(-odds))
+    return posterior, accuracy
 
 
 def _linear(rows: list[np.ndarray], target: np.ndarray, width: int, rounds: int = 1000, ridge: float = 1e-5) -> tuple[np.ndarray, float]:
@@ -175,15 +185,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 40_000, voter
     best = sorted(best.collect(), key=lambda r: r["term"] % (1 << 64))
     hashes = np.array([r["term"] for r in best], np.int64).view(np.uint64)
     precisions = np.array([r["precision"] for r in best])
-    lexicon = sorted((i for i, r in enumerate(best) if r["precision"] >= PRECISION), key=lambda i: -best[i]["surprise"])[:voters]
+    lexicon = sorted(range(len(best)), key=lambda i: -best[i]["surprise"])[:voters]
 
-    rows = [np.array(r["terms"], np.int64) for r in texts.select("text").mapInArrow(_votes(hashes), "terms array<int>").collect()]
+    spoken = texts.mapInArrow(_votes(hashes), "terms array<int>, toxic long").collect()
+    rows, given = [np.array(r["terms"], np.int64) for r in spoken], np.array([r["toxic"] for r in spoken])
     place = np.full(len(hashes), -1)
     place[lexicon] = np.arange(len(lexicon))
     votes = np.zeros((len(rows), len(lexicon)), np.float32)
     for i, r in enumerate(rows):
         votes[i, place[r][place[r] >= 0]] = 1
-    posterior = label_model(votes, precisions[lexicon], rate)
+    posterior, _ = label_model(votes, precisions[lexicon], rate, given)
     weight, bias = _linear(rows, posterior, len(hashes))
     return ToxicityModel(hashes, weight, bias)
 
