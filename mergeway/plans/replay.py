@@ -11,7 +11,7 @@ from mergeway.operators.merge import merge_upsert
 from mergeway.plans.common import Job
 from mergeway.sinks.jsonl import write_jsonl_by_path
 from mergeway.sinks.tables import TableStore
-from mergeway.sources.files import scan_jsonl
+from mergeway.sources.files import scan_jsonl_folders
 
 TABLE = "crm_records"
 RECORD = (
@@ -29,7 +29,7 @@ def replay_runs(store: TableStore, landing: str, now: dt.datetime) -> DataFrame:
     ingested last. Instead of one merge for each run, all are folded at once: a record takes its last run's
     values, except that deals, tickets and feedback keep the ``created_at`` of their first.
     """
-    lines = scan_jsonl(store.spark, f"{landing}/*/*/*/*/*/*", RECORD)
+    lines = scan_jsonl_folders(store.spark, landing, RECORD)
     row = F.struct(
         F.col("createdAt").alias("created_at"),
         F.col("updatedAt").alias("updated_at"),
