@@ -35,7 +35,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            ones = np.ones(max(n, 1 << 20), np.uint64)
+            ones = np.ones(max(n, 1 << 19), np.uint64)
             up, down = ones.copy(), ones
             up[1:], down[1:] = _BASE, _INVERSE
             self.up, self.down = np.cumprod(up), np.cumprod(down)
@@ -45,7 +45,7 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def blocks(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def blocks(texts: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of rows with about ``most`` bytes: first row, bytes, and where each row begins and the last ends.
 
     Nulls count as empty. A longer text makes a block of its own.

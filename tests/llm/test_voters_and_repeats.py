@@ -1,9 +1,13 @@
 """The label model's judgement of voters, and neighbours among rows that repeat an id."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from mergeway.llm.neighbours import nearest_neighbours
+from mergeway.llm.textscan import blocks, shingles
 from mergeway.llm.toxicity import fit_toxicity, label_model, score_toxicity
 
 
@@ -54,3 +58,14 @@ def test_repeated_ids_take_one_place(spark):
     plain = np.array([vectors[i] for i in range(20)])
     cosine = plain @ plain[0] / np.linalg.norm(plain, axis=1) / np.linalg.norm(plain[0])
     assert [r.vec_id for r in got] == sorted(range(1, 20), key=lambda i: (-cosine[i], i))[:5]
+
+
+def test_shingling_holds_little_beside_the_texts():
+    # Made up for the test: 12 MB of numbered words.
+    texts = pa.array([" ".join(f"w{i * k}" for i in range(400)) for k in range(4000)])
+    tracemalloc.start()
+    try:
+        found = sum(len(items) for _, data, rows in blocks(texts) for items in shingles(data, rows, 5))
+        assert found == 1_583_605 and tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
