@@ -86,6 +86,7 @@ def merge_upsert(
     on_duplicate: str | None = "error",
     order: Sequence[OrderTerm] | None = None,
     strategy: str = "auto",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into ``target`` on ``keys`` and return the new state.
 
@@ -96,7 +97,9 @@ def merge_upsert(
     of that column is strictly later, or the target's is null and the
     batch's is not. ``on_duplicate`` is ``"error"``, ``"first"`` or
     ``"last"`` (by ``order``), or None when the caller guarantees unique keys.
-    ``target=None`` creates the table from the batch.
+    ``target=None`` creates the table from the batch. ``partitions`` is the
+    number of tasks that share a merge in which both sides are shuffled, if
+    the session's own number is too small for it.
     """
     keys = list(keys)
     insert_values = dict(insert_values or {})
@@ -169,6 +172,8 @@ def merge_upsert(
         s = s.checkpoint(eager=True)
         small = strategy == "broadcast" or measured_size_bytes(s) <= broadcast_limit(batch)
     if not small:
+        if partitions:
+            t, s = t.repartition(partitions, *t_keys), s.repartition(partitions, *s_keys)
         joined = t.join(s, _key_condition(t_keys, s_keys, null_safe), "full_outer")
         t_present = F.coalesce(F.col("_t_present"), F.lit(False))
         s_present = F.coalesce(F.col("_s_present"), F.lit(False))

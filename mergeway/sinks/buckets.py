@@ -26,6 +26,8 @@ from mergeway.session import new_work_dir
 from mergeway.sinks.tables import Layout, TableStore
 
 BUCKET = "__bucket"
+#: Rows of table and batch that one task merges. Files may hold many times their size, so their bytes don't tell.
+MERGED_ROWS = 100_000
 _WHOLE = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 20}
 
 
@@ -121,6 +123,10 @@ def upsert_buckets(
         )
     else:
         current = None
+    if current is not None:
+        tasks = -(-(current.count() + batch.count()) // MERGED_ROWS)
+        if tasks > int(store.spark.conf.get("spark.sql.shuffle.partitions")):
+            merge_options = {"partitions": tasks} | merge_options
     merged = merge_upsert(current, batch, keys, **merge_options)
 
     number = store.next_version(name)

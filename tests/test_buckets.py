@@ -4,12 +4,14 @@ import datetime as dt
 import decimal
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from mergeway.operators.merge import broadcast_limit, estimated_size_bytes, measured_size_bytes, merge_upsert
 from mergeway.session import new_work_dir
+from mergeway.sinks import buckets as bucket_tables
 from mergeway.sinks.buckets import ColumnTypeError, upsert_buckets
 from mergeway.sinks.tables import TableStore
 
@@ -102,3 +104,21 @@ def test_exploded_batches_are_measured_before_a_broadcast(spark):
     merged = merge_upsert(target, batch, ["id"], on_duplicate=None)
     assert "BroadcastHashJoin" not in merged._jdf.queryExecution().sparkPlan().toString()
     assert (merged.count(), merged.where("v = 'old'").count()) == (400_001, 1)
+
+
+def test_large_merges_are_shared_by_more_tasks(spark, store, monkeypatch):
+    plans = []
+
+    def merge(*args, **options):
+        merged = merge_upsert(*args, **options, strategy="shuffle")
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    monkeypatch.setattr(bucket_tables, "merge_upsert", merge)
+    monkeypatch.setattr(bucket_tables, "MERGED_ROWS", 50)
+    rows = spark.range(5000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    upsert_buckets(store, "t", rows, ["id"], buckets=4, on_duplicate=None)
+    got = upsert_buckets(store, "t", rows.select(F.col("id") + 2500, F.lit("new").alias("v")).toDF("id", "v"), ["id"], on_duplicate=None)
+    assert (got.count(), got.where("v = 'new'").count()) == (7500, 5000)
+    shuffles = [int(n) for n in re.findall(r"hashpartitioning\(_[st]_id#\d+L, (\d+)\)", plans[-1])]
+    assert len(shuffles) == 2 and min(shuffles) > 100
