@@ -22,6 +22,8 @@ NAMES = [c.split()[0] for c in SCHEMA.split(", ")]
 TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 #: Pieces that wait before windows are filled, so that there is a choice.
 POOL = 2048
+#: Pieces handed on at once: at most 2 MB of ids in windows of 1024.
+BATCH = 512
 
 
 def closest_sum(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -111,10 +113,12 @@ class Packer:
             self._fill(room)
             left -= room
 
-    def batch(self) -> pa.RecordBatch:
-        columns = list(zip(*self.out, strict=True)) or [[]] * len(NAMES)
-        self.out = []
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, TYPES, strict=True)], NAMES)
+    def batches(self, least: int = 1) -> Iterator[pa.RecordBatch]:
+        """Hands on what is packed, ``BATCH`` pieces at a time, as long as ``least`` of them are there."""
+        while len(self.out) >= least:
+            columns = zip(*self.out[:BATCH], strict=True)
+            del self.out[:BATCH]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, TYPES, strict=True)], NAMES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, end_id: int = 0) -> DataFrame:
@@ -134,9 +138,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, end_
             ids = tokenizer.rows(batch.column("text"))
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
                 packer.add(doc_id, np.concatenate((own, end)))
-                if len(packer.out) >= 4096:
-                    yield packer.batch()
+                yield from packer.batches(BATCH)
         packer.finish()
-        yield packer.batch()
+        yield from packer.batches()
 
     return docs.selectExpr("cast(doc_id AS long) doc_id", "cast(text AS string) text").mapInArrow(run, SCHEMA)

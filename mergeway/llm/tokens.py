@@ -20,7 +20,7 @@ from mergeway.llm.textscan import SPACE, blocks, range_hashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker keeps; beyond that it starts afresh.
-KEPT = 1_000_000
+KEPT = 250_000
 
 
 def _positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

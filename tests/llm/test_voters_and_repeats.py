@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from mergeway.llm.neighbours import nearest_neighbours
+from mergeway.llm.packing import Packer
 from mergeway.llm.textscan import blocks, shingles
 from mergeway.llm.toxicity import fit_toxicity, label_model, score_toxicity
 
@@ -69,3 +70,13 @@ def test_shingling_holds_little_beside_the_texts():
         assert found == 1_583_605 and tracemalloc.get_traced_memory()[1] < 40_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_packed_pieces_are_handed_on_in_small_batches():
+    packer = Packer(1024, 0)
+    packer.add(1, np.arange(3_000_000, dtype=np.uint32))
+    packer.finish()
+    batches = list(packer.batches())
+    assert max(b.nbytes for b in batches) < 2_500_000
+    ids = b"".join(x for b in batches for x in b.column("ids").to_pylist())
+    assert np.array_equal(np.frombuffer(ids, np.uint32), np.arange(3_000_000))
