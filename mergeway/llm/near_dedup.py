@@ -29,6 +29,8 @@ from mergeway.llm.textscan import blocks, mix, shingles
 
 CIRCLE = 1 << 20
 WIDTH = 7
+#: Ids of documents are dealt to so many buckets, at most 2,097,152 small rows to broadcast.
+BUCKETS = 1 << 21
 
 
 def bands_for(percent: int, missed: float = 1e-6) -> int:
@@ -105,6 +107,16 @@ def _comparable(m: Column, n: Column, percent: int) -> Column:
     return (100 * F.least(m, n)) >= percent * F.greatest(m, n)
 
 
+def _in_buckets(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` that share a bucket with some of ``ids`` (``left_semi``), or the others (``left_anti``).
+
+    They are told apart where they are read, so that later joins shuffle few whole texts.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(BUCKETS))
+    buckets = ids.select(bucket.alias("id_bucket")).distinct()
+    return docs.join(F.broadcast(buckets), bucket == buckets["id_bucket"], how)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``, one row per row of ``docs`` (``doc_id``, ``text``).
 
@@ -127,15 +139,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         named.join(sets.select("set_key", "v"), "set_key")
         .where("doc_id = v")
         .select("v", "n_shingles", F.explode("bands").alias("band"))
-        .dropDuplicates(["v", "band"])
     )
     heads = members.groupBy("band").agg(F.min("v").alias("head"), F.max("v").alias("last")).where("head < last")
-    members = settle(members.join(heads.select("band", "head"), "band"), "bands")
+    # Most bands have one document. So rows that repeat an id are merged once those bands are gone.
+    members = settle(members.join(heads.select("band", "head"), "band").dropDuplicates(["v", "band"]), "bands")
     sizes = members.groupBy("v").agg(F.max("n_shingles").alias("n"))
+    compared = sizes.select(F.col("v").alias("doc_id"))
     items = settle(
-        texts.join(sizes.select(F.col("v").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-            _sets(size), "v long, items array<long>"
-        ),
+        _in_buckets(texts, compared, "left_semi").join(compared, "doc_id", "left_semi").mapInArrow(_sets(size), "v long, items array<long>"),
         "shingle-sets",
     )
 
@@ -192,5 +203,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def keep_first_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the first document of each group of near duplicates; all columns stay."""
-    copies = near_duplicates(docs, size, percent).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = settle(near_duplicates(docs, size, percent).where("NOT kept").select("doc_id"), "near-copies")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    some = _in_buckets(docs, copies, "left_semi").join(copies, "doc_id", "left_anti")
+    return some.select(*columns).unionAll(_in_buckets(docs, copies, "left_anti").select(*columns))

@@ -90,6 +90,14 @@ def test_repeated_passages_within_lines(spark):
     assert found[5].text == "tail" and found[6].text == "up\ndown" and found[4].text == rows[3][1]
 
 
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    rows = [(i, words(200 + i, 60), "a") for i in range(20)] + [(20, words(200, 60), "a"), (None, words(201, 60), "a")]
+    kept = keep_first_copies(table(spark, rows))
+    assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == list(range(20)) and kept.count() == 21
+    others = kept._jdf.queryExecution().optimizedPlan().children().apply(1)
+    assert others.toString().count("Join LeftAnti") == 1 and "strategy=broadcast" in others.toString()
+
+
 def near_rows():
     r, rows = random.Random(6), []
     for group in range(6):
