@@ -1,7 +1,8 @@
-"""Repeated passages, found word by word with winnowing and cut out of the text.
+"""Repeated passages, found word by word with marks that the words themselves set, and cut out of the text.
 
-Every word is hashed. Each run of ``min_words`` words is marked by the smallest of its first hashes; the words
-from there on are the mark's fingerprint. Neighbouring runs mostly share a mark. Together they are a stretch, so a
+Every word is hashed. Each run of ``min_words`` words is marked by the first of its leading words with a very small hash,
+or a fairly small one if there is none, or else by its first word; the words from there on are the mark's
+fingerprint. A run's mark depends on its own words alone. Neighbouring runs mostly share one. Together they are a stretch, so a
 text is a row of stretches. A passage of at least ``min_words`` words that occurs twice, wherever it begins and
 ends, marks the same fingerprints in both copies, and within the passage the stretches are equal.
 
@@ -16,54 +17,50 @@ for each stretch of each copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergeway.llm.tables import let, settle
-from mergeway.llm.textscan import blocks, range_hashes, sequence_hashes, word_bounds
 
 DOC = ["doc_id", "text_key"]
 BLANKS, BLANK = " \t\n\x0b\x0c\r", r"[\x20\x09-\x0D]"
-#: The upper bits of a packed word are its hash, the lower 31 its place.
-HASH_BITS = np.uint64(0xFFFFFFFF80000000)
+#: One word in so many can be a mark; where these are too far apart, one in fewer.
+SHARES = (16, 5)
 #: Ids of documents are dealt to so many buckets, at most 1,048,576 small rows to broadcast.
 BUCKETS = 1 << 20
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), f"{BLANK}+"), lambda word: F.xxhash64(word))
-
-
-def _spread(min_words: int) -> int:
-    """Of how many neighbouring places one is marked: a power of two, about two thirds of ``min_words``."""
-    return 1 << (max(2 * min_words // 3, 1).bit_length() - 1)
-
-
-def stretches(data: np.ndarray, rows: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Of a block of texts the stretches: row, first and last run, fingerprint and content."""
-    spread = _spread(min_words)
-    length = min_words - spread + 1
-    starts, ends, begin = word_bounds(data, rows)
-    words = range_hashes(data, starts, ends)
-    least = (words & HASH_BITS) | np.arange(len(words), dtype=np.uint64)
-    step = 1
-    while step < spread:
-        least = np.minimum(least[:-step], least[step:])
-        step *= 2
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(begin))
-    whole = np.flatnonzero(np.arange(len(words)) + min_words <= begin[1:][row])
-    least, row = least[whole], row[whole]
-    # A new mark, or the next text, begins a new stretch.
-    new = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (row[1:] != row[:-1])))) if len(whole) else whole
-    first, last = whole[new], whole[np.append(new[1:], len(whole))[: len(new)] - 1]
-    mark = (least[new] & ~HASH_BITS).astype(np.int64)
-    row = row[new]
-    fingerprint = sequence_hashes(words, mark, mark + length)
-    return row, first - begin[row], last - begin[row], fingerprint, sequence_hashes(words, first, last + min_words)
+    """A hash for each word. Plain replacing and splitting costs a fraction of what a regular expression does."""
+    for blank in BLANKS[1:]:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.transform(F.split(text, " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+
+
+def _marked(hashes: Column, before: Column, after: Column, spread: int, shares: tuple[int, ...] = SHARES) -> Column:
+    """``first, last, mark`` of the runs that begin behind ``before`` and whose first ``spread`` words end ahead of ``after``.
+
+    An entry whose ``last`` is smaller than its ``first`` holds no run.
+    """
+    if not shares:
+        every = F.when(after - spread > before, F.sequence(before + 1, after - spread))
+        return F.transform(every, lambda s: F.struct(s.alias("first"), s.alias("last"), s.alias("mark")))
+
+    def between(ends: Column) -> Column:
+        return F.transform(ends, lambda e, i: F.struct(F.coalesce(F.get(ends, i - 1), before).alias("before"), e.alias("after")))
+
+    def stretch(gap: Column) -> Column:
+        first = F.greatest(gap["before"], gap["after"] - spread) + 1
+        return F.struct(first.alias("first"), F.least(gap["after"], after - spread).alias("last"), gap["after"].alias("mark"))
+
+    def both(gaps: Column) -> Column:
+        wide = F.filter(gaps, lambda gap: gap["after"] - gap["before"] > spread)
+        rest = F.transform(wide, lambda gap: _marked(hashes, gap["before"], gap["after"], spread, shares[1:]))
+        return F.concat(F.transform(gaps, stretch), F.flatten(rest))
+
+    small = F.lit((1 << 64) // shares[0] - (1 << 63))
+    places = F.transform(F.slice(hashes, before + 2, after - before - 1), lambda h, i: F.when(h < small, before + 1 + i))
+    return let(let(F.concat(F.array_compact(places), F.array(after)), between), both)
 
 
 def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
@@ -71,19 +68,25 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
 
     ``first`` and ``last`` are the places where a stretch's first and last run begin.
     """
-    names = [*DOC, "first", "last", "fingerprint", "content"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, data, rows in blocks(batch.column("text")):
-                row, first, last, *hashes = stretches(data, rows, min_words)
-                ids = [batch.column(c).take(pa.array(row + at)) for c in DOC]
-                places = [pa.array(place.astype(np.int32)) for place in (first, last)]
-                yield pa.RecordBatch.from_arrays([*ids, *places, *[pa.array(h.view(np.int64)) for h in hashes]], names)
-
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select(*DOC, F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {doc_id}, text_key long, first int, last int, fingerprint long, content long"
+    spread = max(4 * min_words // 5, 1)
+
+    def found(hashes: Column) -> Column:
+        stretches = _marked(hashes, F.lit(-1), F.size(hashes) - min_words + spread, spread)
+        return F.struct(hashes.alias("hashes"), F.when(F.size(hashes) >= min_words, stretches).alias("stretches"))
+
+    # A column of its own, so that Spark compiles what is done with each stretch.
+    listed = docs.select(*DOC, let(_word_hashes(F.col("text").cast("string")), found).alias("found"))
+    return (
+        listed.select(*DOC, F.col("found.hashes").alias("hashes"), F.explode("found.stretches").alias("stretch"))
+        .select(*DOC, "hashes", "stretch.*")
+        .where("first <= last")
+        .select(
+            *DOC,
+            "first",
+            "last",
+            F.xxhash64(F.slice("hashes", F.col("mark") + 1, min_words - spread + 1)).alias("fingerprint"),
+            F.xxhash64(F.slice("hashes", F.col("first") + 1, F.col("last") - F.col("first") + min_words)).alias("content"),
+        )
     )
 
 
@@ -92,18 +95,12 @@ def _runs(docs: DataFrame, some: DataFrame, min_words: int) -> DataFrame:
     wanted = some.groupBy(*DOC).agg(F.collect_set(F.struct("first", "last", "fingerprint")).alias("stretches"))
     texts = _join_documents(docs, settle(wanted, "open-stretches"), "inner")
 
-    def runs(hashes: Column) -> Column:
-        def within(stretch: Column) -> Column:
-            return F.transform(
-                F.sequence(stretch["first"], stretch["last"]),
-                lambda s: F.struct(
-                    s.alias("first"), stretch["fingerprint"].alias("fingerprint"), F.xxhash64(F.slice(hashes, s + 1, min_words)).alias("content")
-                ),
-            )
-
-        return F.flatten(F.transform("stretches", within))
-
-    return texts.select(*DOC, F.explode(let(_word_hashes(F.col("text")), runs)).alias("run")).select(*DOC, "run.*")
+    hashed = texts.select(*DOC, _word_hashes(F.col("text")).alias("hashes"), "stretches")
+    return (
+        hashed.select(*DOC, "hashes", F.explode("stretches").alias("stretch"))
+        .select(*DOC, "hashes", "stretch.fingerprint", F.explode(F.sequence("stretch.first", "stretch.last")).alias("first"))
+        .select(*DOC, "first", "fingerprint", F.xxhash64(F.slice("hashes", F.col("first") + 1, min_words)).alias("content"))
+    )
 
 
 def _join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

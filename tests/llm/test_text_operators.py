@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mergeway.llm.exact_dedup import exact_duplicates
 from mergeway.llm.language import fit_languages, identify_languages
-from mergeway.llm.line_dedup import remove_repeated_lines
+from mergeway.llm.line_dedup import _stretches, remove_repeated_lines
 from mergeway.llm.mixing import mix_sources, take_mix
 from mergeway.llm.near_dedup import WIDTH, bands_for, keep_first_copies, near_duplicates
 from mergeway.llm.packing import closest_sum, pack_documents
@@ -90,6 +90,17 @@ def test_repeated_passages_within_lines(spark):
     assert found[5].text == "tail" and found[6].text == "up\ndown" and found[4].text == rows[3][1]
 
 
+def test_repeated_passages_are_found_without_python(spark):
+    """Each run of 50 words lies in one stretch, also in texts of one word or of few."""
+    texts = [" ".join([word] * 120) for word in words(60, 40).split()] + [words(61, 120), words(62, 49), "", None]
+    docs = table(spark, [(i, text, "a") for i, text in enumerate(texts)]).withColumn("text_key", F.lit(0))
+    found = _stretches(docs, 50)
+    plan = found._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+    runs = found.select("doc_id", F.explode(F.sequence("first", "last"))).collect()
+    assert sorted(map(tuple, runs)) == [(i, s) for i in range(41) for s in range(71)]
+
+
 def test_texts_without_near_copies_are_not_shuffled(spark):
     rows = [(i, words(200 + i, 60), "a") for i in range(20)] + [(20, words(200, 60), "a"), (None, words(201, 60), "a")]
     kept = keep_first_copies(table(spark, rows))
